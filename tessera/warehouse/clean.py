@@ -109,7 +109,7 @@ def merge_state(state: DataFrame, new_rows: DataFrame, e: Entity) -> DataFrame:
 
 def state_to_clean(state: DataFrame, e: Entity) -> DataFrame:
     """Clean columns in declaration order from the state form."""
-    cols = _clean_cols(e)
+    cols = clean_columns(e)
     if e.with_file_name:
         cols.append(F.col("_latest._stg_file_name").alias("_stg_file_name"))
     return state.select(*cols)
@@ -139,10 +139,10 @@ def clean_snapshots(stage: DataFrame, e: Entity, rows: DataFrame | None = None)
     per_batch = (to_state(rows, e).groupBy(*e.key_names, "_batch")
                  .agg(F.max("_latest").alias("_latest"), F.min("_first").alias("_first")))
     snap = per_batch.withColumn("_first", F.min("_first").over(Window.partitionBy(*e.key_names)))
-    return snap.select(*_clean_cols(e), F.col("_batch"))
+    return snap.select(*clean_columns(e), F.col("_batch"))
 
 
-def _clean_cols(e: Entity) -> list[Column]:
+def clean_columns(e: Entity) -> list[Column]:
     cols = [F.col(k) for k in e.key_names]
     for c in e.column_names:
         cols.append(F.col(f"_first.{c}").alias(c) if c in e.first else F.col(f"_latest.{c}").alias(c))
