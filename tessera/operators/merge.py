@@ -134,8 +134,9 @@ def version_history(
     current version, because an unchanged row opens nothing. Intervals are half-open:
     ``end`` is the next version's ``start``, NULL for the current version.
 
-    Each key contributes at most one row per batch, so a window partition is bounded by
-    the number of batches, not by the size of the data.
+    ``_version`` numbers a key's versions from 1. Each key contributes at most one row per
+    batch, so a window partition is bounded by the number of batches, not by the size of
+    the data.
     """
     w = Window.partitionBy(*keys).orderBy(F.col(batch_col))
     prev = F.struct(*[F.lag(c).over(w).alias(c) for c in tracked])
@@ -146,6 +147,7 @@ def version_history(
     w2 = Window.partitionBy(*keys).orderBy(F.col(batch_col))
     nxt = F.lead(F.col(batch_col)).over(w2)
     return (versions.withColumn(end_col, nxt)
+            .withColumn("_version", F.row_number().over(w2))
             .withColumnRenamed(batch_col, start_col)
             .withColumn(current_col, F.col(end_col).isNull()))
 

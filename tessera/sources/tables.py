@@ -12,9 +12,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table stored as ``<folder>/<name>.parquet`` (file or directory)."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, min_partitions: int | None = None) -> DataFrame:
+    """A table stored as ``<folder>/<name>.parquet`` (file or directory).
+
+    A table landed as a few large row groups scans in as few tasks, and everything fused
+    into the scan (parsing, map-side aggregation) would run on that many cores only. When
+    the scan has fewer partitions than ``min_partitions`` (default: the cluster's default
+    parallelism) its rows are spread round-robin first. On a big table the scan already
+    has far more partitions and nothing is added. Column pruning and filters still reach
+    the Parquet reader below the repartition.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    want = spark.sparkContext.defaultParallelism if min_partitions is None else min_partitions
+    if want and df.rdd.getNumPartitions() < want:
+        df = df.repartition(want)
+    return df
 
 
 def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:

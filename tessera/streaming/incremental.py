@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import year_month
-from tessera.operators.keys import assign_surrogate_keys
+from tessera.operators.keys import assign_surrogate_keys, version_key, version_ordinal
 from tessera.operators.merge import version_history
 from tessera.streaming import state as S
 from tessera.warehouse import clean as C
@@ -70,7 +70,7 @@ def step_dimension(
     wk = Window.partitionBy(*e.key_names)
     snap = w_first.withColumn("_first", F.least(F.min("_first").over(wk), F.col("_pf"))).drop("_pf")
     snaps = snap.select(*C.clean_columns(e), "_batch").select(*e.key_names, *d.tracked, "_batch")
-    snaps = snaps.withColumn(d.hk, F.lit(None).cast("long"))
+    snaps = snaps.withColumn(d.hk, F.lit(None).cast("long")).withColumn("_base", F.lit(None).cast("long"))
     if prev_v is None:
         dim_prev = None
         seq = snaps
@@ -78,13 +78,23 @@ def step_dimension(
         dim_prev = S.read_version(spark, dim_root, prev_v)
         touched = snaps.select(*e.key_names).distinct()
         cur = (dim_prev.where(F.col(d.current)).join(touched, e.key_names, "left_semi")
-               .select(*e.key_names, *d.tracked, F.col(d.start).alias("_batch"), d.hk))
+               .select(*e.key_names, *d.tracked, F.col(d.start).alias("_batch"), d.hk,
+                       (version_ordinal(d.hk) - 1).alias("_base")))
         seq = cur.unionByName(snaps)
     hist = version_history(seq, e.key_names, "_batch", d.tracked, d.start, d.end, d.current)
-    start = 1 if dim_prev is None else F.coalesce(dim_prev.agg(F.max(d.hk)).scalar(), F.lit(0)) + 1
-    old = hist.where(F.col(d.hk).isNotNull())
-    new = assign_surrogate_keys(hist.where(F.col(d.hk).isNull()).drop(d.hk), [*e.key_names, d.start], d.hk, start)
-    recomputed = old.unionByName(new.select(*old.columns)).select(*D.dimension_columns(e))
+    old = hist.where(F.col(d.hk).isNotNull()).drop("_base", "_version")
+    fresh = hist.where(F.col(d.hk).isNull()).drop(d.hk)
+    if D.packs_version_keys(e):
+        # The key's existing current version is its first row here, so new versions
+        # continue its ordinals.
+        base = F.coalesce(F.max("_base").over(Window.partitionBy(*e.key_names)), F.lit(0))
+        hist_b = hist.withColumn("_b", base)
+        fresh = (hist_b.where(F.col(d.hk).isNull())
+                 .withColumn(d.hk, version_key(e.key_names[0], F.col("_b") + F.col("_version"))))
+    else:
+        start = 1 if dim_prev is None else F.coalesce(dim_prev.agg(F.max(d.hk)).scalar(), F.lit(0)) + 1
+        fresh = assign_surrogate_keys(fresh, [*e.key_names, d.start], d.hk, start)
+    recomputed = old.select(*D.dimension_columns(e)).unionByName(fresh.select(*D.dimension_columns(e)))
     if dim_prev is None:
         out = recomputed
     else:

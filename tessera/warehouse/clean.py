@@ -116,7 +116,15 @@ def state_to_clean(state: DataFrame, e: Entity) -> DataFrame:
 
 
 def with_surrogate_key(clean: DataFrame, e: Entity) -> DataFrame:
-    out = assign_surrogate_keys(clean, e.key_names, e.sk)
+    """Add the entity's surrogate key.
+
+    With one numeric business id per row the id itself is already a unique long, so it
+    is used as is (no extra pass); text and composite keys are numbered.
+    """
+    if len(e.key) == 1 and e.key[0][2] == "long":
+        out = clean.withColumn(e.sk, F.col(e.key_names[0]).cast("long"))
+    else:
+        out = assign_surrogate_keys(clean, e.key_names, e.sk)
     ordered = [e.sk, *e.key_names, *e.column_names] + (["_stg_file_name"] if e.with_file_name else [])
     return tag_columns(out.select(*ordered), e.tags)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import as_date, date_parts
 from tessera.functions.keys import date_key
-from tessera.operators.keys import assign_surrogate_keys
+from tessera.operators.keys import assign_surrogate_keys, version_key
 from tessera.operators.merge import version_history
 from tessera.warehouse.clean import clean_snapshots
 from tessera.warehouse.entities import Entity
@@ -33,8 +33,25 @@ def dimension_history(stage: DataFrame, e: Entity) -> DataFrame:
     assert d is not None, f"{e.name} has no dimension"
     snaps = clean_snapshots(stage, e).select(*e.key_names, *d.tracked, "_batch")
     hist = version_history(snaps, e.key_names, "_batch", d.tracked, d.start, d.end, d.current)
-    hist = assign_surrogate_keys(hist, [*e.key_names, d.start], d.hk)
-    return hist.select(*dimension_columns(e))
+    return with_version_keys(hist, e).select(*dimension_columns(e))
+
+
+def packs_version_keys(e: Entity) -> bool:
+    """Entities keyed by one numeric id get packed version keys (single pass)."""
+    return len(e.key) == 1 and e.key[0][2] == "long"
+
+
+def with_version_keys(hist: DataFrame, e: Entity, start: int | F.Column = 1) -> DataFrame:
+    """Add the dimension key from ``_version``: packed when the id is numeric, else numbered.
+
+    A text id ('7' and '07' are different keys) cannot be packed into a number, so those
+    versions are numbered with ``assign_surrogate_keys`` from ``start``.
+    """
+    d = e.dim
+    assert d is not None
+    if packs_version_keys(e):
+        return hist.withColumn(d.hk, version_key(e.key_names[0], "_version"))
+    return assign_surrogate_keys(hist, [*e.key_names, d.start], d.hk, start)
 
 
 def current_versions(dim: DataFrame, e: Entity) -> DataFrame:

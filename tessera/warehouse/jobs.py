@@ -25,9 +25,14 @@ def read_stages(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, e.stage_table) for name, e in ENTITIES.items()}
 
 
-def load_entity(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def load_entity(spark: SparkSession, folder: str, name: str, with_sk: bool = True) -> DataFrame:
+    """The clean table of an entity; ``with_sk=False`` skips the surrogate key for jobs
+    that only join on business keys (a key assignment is a join Spark cannot prune)."""
     e = ENTITIES[name]
-    return C.clean_table(read_table(spark, folder, e.stage_table), e)
+    stage = read_table(spark, folder, e.stage_table)
+    if with_sk:
+        return C.clean_table(stage, e)
+    return C.state_to_clean(C.reduce_state(C.to_state(C.typed_rows(stage, e), e), e), e)
 
 
 def dimension(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,7 +42,7 @@ def dimension(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def order_lines(spark: SparkSession, folder: str, as_of: str | dt.date = D.DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
     """Every clean order line resolved against the warehouse, and the calendar."""
-    clean = {n: load_entity(spark, folder, n) for n in ("orders", "order_item", "delivery")}
+    clean = {n: load_entity(spark, folder, n, with_sk=False) for n in ("orders", "order_item", "delivery")}
     dims = {n: dimension(spark, folder, n) for n in DIMENSIONS}
     cal = D.calendar(clean["orders"], as_of)
     return FT.order_item_lines(clean, dims, cal), cal
@@ -112,7 +117,7 @@ def wh_dim_delivery_agent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wh_dim_date(spark: SparkSession, folder: str, as_of: str | dt.date = D.DEFAULT_AS_OF) -> DataFrame:
-    return D.calendar(load_entity(spark, folder, "orders"), as_of)
+    return D.calendar(load_entity(spark, folder, "orders", with_sk=False), as_of)
 
 
 # ---- fact and KPIs --------------------------------------------------------------------
@@ -169,7 +174,7 @@ def wh_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wh_orphan_report(spark: SparkSession, folder: str) -> DataFrame:
-    return R.orphan_report({n: load_entity(spark, folder, n) for n in ENTITIES})
+    return R.orphan_report({n: load_entity(spark, folder, n, with_sk=False) for n in ENTITIES})
 
 
 def wh_column_profile(spark: SparkSession, folder: str) -> DataFrame:
