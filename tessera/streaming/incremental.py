@@ -142,8 +142,8 @@ class MonthlyFact:
             keep = (prev.join(months, "order_month", "left_semi").join(touched_orders, "order_id", "left_anti")
                     if prev is not None else None)
             content = rebuilt if keep is None else keep.unionByName(rebuilt.select(*keep.columns))
-        S.write_version(content, self.data, step, partition_by=("order_month",))
-        written = S.read_version(self.spark, self.data, step).select("order_month").distinct()
+        written = (S.write_version(content, self.data, step, partition_by=("order_month",))
+                   .select("order_month").distinct())
         entries = written.withColumn("version", F.lit(step))
         if manifest is not None:
             entries = manifest.join(written, "order_month", "left_anti").unionByName(entries)
