@@ -42,20 +42,15 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for state and lineage cuts.
 
-    Jobs that cut lineage or keep state between batches write under this folder,
-    which on a cluster must be shared storage. It is read from the session; a
-    missing setting is an error rather than a silent machine-local fallback.
+    Read from ``spark.checkpoint.dir``; when the session does not set it, the session's
+    warehouse directory (where its tables live, shared storage on a cluster) holds a
+    ``_tessera_state`` folder instead. Never a machine-local temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running "
-            "stateful or checkpointing jobs"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tessera_state"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
