@@ -34,8 +34,10 @@ def _empty_state(rows: DataFrame, e: Entity) -> DataFrame:
     return C.reduce_state(C.to_state(rows, e), e).where(F.lit(False))
 
 
-def step_clean(spark: SparkSession, root: str, e: Entity, new_stage: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
-    """Merge a step's landed rows into the entity's clean state; quarantine its rejects.
+def step_clean(spark: SparkSession, root: str, e: Entity, new_stage: DataFrame, step: int,
+               quarantine: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Merge a step's landed rows into the entity's clean state; quarantine its rejects
+    (unless the caller writes one quarantine for several entities).
 
     Returns (previous state, new state). Replaying the step rewrites the same version.
     """
@@ -44,7 +46,8 @@ def step_clean(spark: SparkSession, root: str, e: Entity, new_stage: DataFrame,
     prev = S.read_version(spark, f"{root}/clean/{e.name}", prev_v) if prev_v is not None else _empty_state(typed, e)
     merged = C.reduce_state(prev.unionByName(C.to_state(typed, e)), e)
     new = S.write_version(merged, f"{root}/clean/{e.name}", step)
-    S.write_version(C.rejected_rows(new_stage, e), f"{root}/quarantine/{e.name}", step)
+    if quarantine:
+        S.write_version(C.rejected_rows(new_stage, e), f"{root}/quarantine/{e.name}", step)
     return prev, new
 
 
@@ -189,7 +192,6 @@ def step_fact(
     touched = touched_orders(new_rows, pending_prev)
     touched = S.write_version(touched, f"{root}/touched", step)
     cal = D.calendar(C.state_to_clean(clean_states["orders"], ENTITIES["orders"]), as_of)
-    S.write_version(cal, f"{root}/calendar", step)
     lines = rebuild_orders(clean_states, dims, cal, touched)
     lines = S.write_version(lines, f"{root}/lines", step)
     order_day = C.state_to_clean(clean_states["orders"], ENTITIES["orders"]).select(
