@@ -78,6 +78,35 @@ def upsert_partial(
     return latest_per_key(both, keys, [F.col(c) for c in order], list(update_cols), fixed).select(*cols)
 
 
+def upsert_if_changed(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], compare: Sequence[str],
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """MERGE that updates a key only when a ``compare`` column differs (NULL-safely).
+
+    ``source`` holds at most one row per key (reduce it with ``latest_per_key`` first).
+    Matched keys whose compared values are equal keep the target row untouched, so audit
+    columns are not rewritten by no-op updates; ``keep`` columns are never updated.
+    New keys are inserted; nothing is deleted.
+    """
+    cols = target.columns
+    t = target.withColumn("_in_t", F.lit(True)).alias("t")
+    s = source.select(*cols).withColumn("_in_s", F.lit(True)).alias("s")
+    j = t.join(s, [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys], "full_outer")
+    in_t = F.coalesce(F.col("t._in_t"), F.lit(False))
+    in_s = F.coalesce(F.col("s._in_s"), F.lit(False))
+    take_source = in_s & (~in_t | _null_safe_differs(compare, "t", "s"))
+    out = []
+    for c in cols:
+        if c in keys:
+            out.append(F.coalesce(F.col(f"t.{c}"), F.col(f"s.{c}")).alias(c))
+        elif c in keep:
+            out.append(F.when(in_t, F.col(f"t.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
+        else:
+            out.append(F.when(take_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
+    return j.select(*out)
+
+
 def _null_safe_differs(cols: Sequence[str], left: str, right: str) -> Column:
     conds = [~F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols]
     out = F.lit(False)

@@ -99,3 +99,17 @@ def test_version_key_unique_and_guarded(spark):
         raise AssertionError("expected a failure for an id out of range")
     except Exception as exc:  # Spark raises its own error type
         assert "version key out of range" in str(exc)
+
+
+def test_upsert_if_changed_skips_no_op_updates(spark):
+    from tessera.operators.merge import upsert_if_changed
+
+    target = spark.createDataFrame([(1, "Delhi", None, "t0", "c0"), (2, "Pune", "Yes", "t0", "c0")],
+                                   "k int, city string, flag string, modified string, created string")
+    source = spark.createDataFrame([(1, "Delhi", None, "t1", "c1"), (2, "Pune", "No", "t1", "c1"),
+                                    (3, "Agra", "Yes", "t1", "c1")],
+                                   "k int, city string, flag string, modified string, created string")
+    out = {r.k: r for r in upsert_if_changed(target, source, ["k"], ["city", "flag"], keep=["created"]).collect()}
+    assert (out[1].modified, out[1].created) == ("t0", "c0")  # NULL equals NULL: nothing changed
+    assert (out[2].flag, out[2].modified, out[2].created) == ("No", "t1", "c0")
+    assert out[3].created == "c1"
