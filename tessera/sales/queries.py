@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import as_date, month_boundaries, month_label
 from tessera.functions.text import concat_skip_nulls
+from tessera.operators.aggregates import join_on_groups, salted_distinct_counts
 from tessera.operators.relational import band, rank_at_most, share_of_total, top_k, truncated_mean, truncating_div
 
 DEFAULT_AS_OF = dt.date(2025, 1, 15)
@@ -465,14 +466,17 @@ def customer_report(sales: DataFrame, customers: DataFrame, as_of: str | dt.date
     end = F.lit(as_of_date := as_date(as_of))
     carried = ["customer_number", "first_name", "last_name", "birthdate"]
     j = _with_customers(sales.where(F.col("order_date").isNotNull()), customers, carried)
-    g = j.groupBy(F.col("_ck").alias("customer_key"), *carried).agg(
+    j = j.withColumnRenamed("_ck", "_key")
+    keys = ["_key", *carried]
+    sums = j.groupBy(*keys).agg(
         F.max("order_date").alias("last_order_date"),
         F.min("order_date").alias("_first"),
-        F.countDistinct("order_number").cast("long").alias("total_orders"),
         F.sum("sales_amount").cast("long").alias("total_sales"),
         F.sum("quantity").cast("long").alias("total_quantity"),
-        F.countDistinct("product_key").cast("long").alias("total_products"),
     )
+    # A few customers place many orders: their distinct counts are salted.
+    distinct = salted_distinct_counts(j, keys, {"total_orders": "order_number", "total_products": "product_key"})
+    g = join_on_groups(sums, distinct, keys).withColumnRenamed("_key", "customer_key")
     age = (F.lit(as_of_date.year) - F.year("birthdate")).cast("int")
     lifespan = month_boundaries("_first", "last_order_date").cast("int")
     g = g.withColumn("age", age).withColumn("lifespan", lifespan)
@@ -529,15 +533,17 @@ def product_report(sales: DataFrame, products: DataFrame, as_of: str | dt.date =
     j = (dated.join(p, dated["product_key"] == p["_pk"], "left")
          .drop("product_key").withColumnRenamed("_pk", "product_key"))
     unit = F.when(F.col("quantity") != 0, F.col("sales_amount").cast("double") / F.col("quantity").cast("double"))
-    g = j.groupBy("product_key", *carried).agg(
+    keys = ["product_key", *carried]
+    sums = j.groupBy(*keys).agg(
         F.max("order_date").alias("last_sale_date"),
         F.min("order_date").alias("_first"),
-        F.countDistinct("order_number").cast("long").alias("total_orders"),
         F.sum("sales_amount").cast("long").alias("total_sales"),
         F.sum("quantity").cast("long").alias("total_quantity"),
-        F.countDistinct("customer_key").cast("long").alias("total_customers"),
         F.round(F.avg(unit), 1).alias("avg_selling_price"),
     )
+    # One product can carry a large share of the lines: its distinct counts are salted.
+    distinct = salted_distinct_counts(j, keys, {"total_orders": "order_number", "total_customers": "customer_key"})
+    g = join_on_groups(sums, distinct, keys)
     g = g.withColumn("lifespan", month_boundaries("_first", "last_sale_date").cast("int"))
     ts = F.col("total_sales")
     segment = band(ts, [(ts > 50000, "High-Performer"), (ts >= 10000, "Mid-Range")], "Low-Performer")
