@@ -8,6 +8,7 @@ which columns the Type 2 dimension tracks; the machinery lives in ``clean`` and
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -37,12 +38,13 @@ class Entity:
     stage_columns: tuple[str, ...]
     # (clean name, stage column, "long" | "text") for each key part; the first is "the key".
     key: tuple[tuple[str, str, str], ...]
-    # Clean non-key columns in output order, as functions of the stage row.
-    columns: tuple[tuple[str, object], ...]
+    # Clean non-key columns in output order, each built by a function of no arguments
+    # returning a Column over the stage row.
+    columns: tuple[tuple[str, Callable[[], Column]], ...]
     modified: str  # clean column holding the parsed modified time
     sk: str
     first: tuple[str, ...] = ()  # clean columns taken from the key's first row
-    strict: tuple[object, ...] = ()  # conditions that must hold, else the row is a 'bad value'
+    strict: tuple[Callable[[], Column], ...] = ()  # conditions that must hold, else the row is a 'bad value'
     with_file_name: bool = True
     dim: DimSpec | None = None
     tags: dict[str, str] = field(default_factory=dict)
@@ -63,12 +65,12 @@ class Entity:
         return out
 
     def column_exprs(self) -> list[Column]:
-        return [fn().alias(name) for name, fn in self.columns]  # type: ignore[operator]
+        return [fn().alias(name) for name, fn in self.columns]
 
     def strict_ok(self) -> Column:
         ok = F.lit(True)
         for cond in self.strict:
-            ok = ok & F.coalesce(cond(), F.lit(False))  # type: ignore[operator]
+            ok = ok & F.coalesce(cond(), F.lit(False))
         return ok
 
     def key_ok(self) -> Column:

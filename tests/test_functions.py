@@ -1,4 +1,7 @@
-"""Column functions: parsing, calendar arithmetic, text splitting, whole-number division."""
+"""Column functions: parsing, calendar arithmetic, text splitting, whole-number division.
+
+The malformed values below ('12O', ' - ', '31-02-1990') are made up for the test.
+"""
 
 from __future__ import annotations
 
