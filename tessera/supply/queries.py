@@ -266,19 +266,23 @@ def category_profile(t: SupplyChain) -> DataFrame:
     """
     cat = t.products.select("product_id", "category")
     per_order = t.orders.groupBy("product_id", "order_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("quantity_ordered").alias("q"))
+        F.count(F.lit(1)).alias("n"), F.count("quantity_ordered").alias("nq"), F.sum("quantity_ordered").alias("q"))
     ships = t.shipments.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("m"), F.sum(_days()).alias("d"))
+        F.count(F.lit(1)).alias("m"), F.count(_days()).alias("md"), F.sum(_days()).alias("d"))
     j = per_order.join(ships, "order_id").join(cat, "product_id")
+    # Means skip NULLs, as AVG does: each joined row counts in a mean only when its value
+    # is present, so the denominators count present values, not rows.
     g = j.groupBy("category").agg(
         F.sum(F.col("n") * F.col("m")).alias("rows"),
         F.sum(F.col("q") * F.col("m")).alias("sum_q"),
+        F.sum(F.col("nq") * F.col("m")).alias("n_q"),
         F.sum(F.col("d") * F.col("n")).alias("sum_d"),
+        F.sum(F.col("md") * F.col("n")).alias("n_d"),
     )
     return g.select(
         "category", F.col("rows").cast("long").alias("total_orders"),
-        _round4(F.col("sum_q") / F.col("rows")).alias("avg_quantity_ordered"),
-        _round4(F.col("sum_d") / F.col("rows")).alias("avg_shipment_duration"),
+        _round4(F.when(F.col("n_q") > 0, F.col("sum_q") / F.col("n_q"))).alias("avg_quantity_ordered"),
+        _round4(F.when(F.col("n_d") > 0, F.col("sum_d") / F.col("n_d"))).alias("avg_shipment_duration"),
     )
 
 
