@@ -39,13 +39,15 @@ def publish(
     partition_by: Sequence[str] = (),
     dynamic: bool = False,
     view_name: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
-    """Replace a table at ``path`` (create or replace) and return a frame reading it back.
+    """Create a table at ``path`` and return a frame reading it back.
 
-    With ``dynamic`` only the partitions present in ``df`` are replaced, which lets a job
+    An existing table is an error unless ``replace`` is set (CREATE OR REPLACE). With
+    ``dynamic`` only the partitions present in ``df`` are replaced, which lets a job
     rewrite just the months a batch touched. ``view_name`` also registers a temp view.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite" if replace or dynamic else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if dynamic:
