@@ -107,12 +107,13 @@ def cascade_delete(
     with a semi join; the survivors are an anti join. Rows whose key points at nothing
     stay, as a database cascade would leave them.
     """
-    gone = remove.select(F.col(remove_key).alias("_gone")).distinct()
+    # Semi and anti joins ignore repeated keys on the right, so no de-duplication is needed.
+    gone = remove.select(F.col(remove_key).alias("_gone"))
     out = [parent.join(gone, F.col(parent_key) == F.col("_gone"), "left_anti")]
     for table, fk, own in children:
         dropped = table.join(gone, F.col(fk) == F.col("_gone"), "left_semi")
         out.append(table.join(gone, F.col(fk) == F.col("_gone"), "left_anti"))
-        gone = dropped.select(F.col(own).alias("_gone")).distinct()
+        gone = dropped.select(F.col(own).alias("_gone"))
     return out
 
 
