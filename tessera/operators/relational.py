@@ -18,9 +18,19 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def rank_at_most(df: DataFrame, order: Sequence[Column], n: int, name: str = "rank") -> DataFrame:
-    """Competition rank over the whole (already aggregated) frame, keeping ranks <= n, ties kept."""
-    return df.withColumn(name, F.rank().over(Window.orderBy(*order))).where(F.col(name) <= n)
+def rank_at_most(df: DataFrame, value: str, n: int, name: str = "rank") -> DataFrame:
+    """Competition rank by ``value`` descending (NULL last), keeping ranks <= n, ties kept.
+
+    A row's rank is at most n exactly when its value is at least the n-th largest value,
+    so a distributed top-n (each task keeps n rows) finds that threshold first; only rows
+    at or above it — n plus ties — reach the single-partition ranking window.
+    """
+    order = F.col(value).desc_nulls_last()
+    top = df.select(value).orderBy(order).limit(n)
+    threshold = top.agg(F.min(value)).scalar()
+    nulls_in_top = top.agg(F.count_if(F.col(value).isNull())).scalar()
+    kept = df.where((F.col(value) >= threshold) | (F.col(value).isNull() & (nulls_in_top > 0)))
+    return kept.withColumn(name, F.rank().over(Window.orderBy(order))).where(F.col(name) <= n)
 
 
 def top_per_group(

@@ -232,9 +232,8 @@ GROUP BY p.product_name ORDER BY total_revenue DESC NULLS LAST, p.product_name N
 
 
 def ranked_products(sales: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
-    """Competition rank by revenue over the aggregated names (few rows), ranks 1..k with ties."""
-    r = rank_at_most(_product_revenue(sales, products), [F.col("total_revenue").desc_nulls_last()], k,
-                     "rank_products")
+    """Competition rank by revenue, ranks 1..k with ties."""
+    r = rank_at_most(_product_revenue(sales, products), "total_revenue", k, "rank_products")
     return r.withColumn("rank_products", F.col("rank_products").cast("int"))
 
 

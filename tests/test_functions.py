@@ -77,3 +77,14 @@ def test_hash_key_separates_parts_and_nulls(spark):
     df = spark.createDataFrame([("ab", "c"), ("a", "bc"), (None, "c"), ("", "c")], "x string, y string")
     keys = [r[0] for r in df.select(hash_key("x", "y")).collect()]
     assert len(set(keys)) == 4 and all(k >= 0 for k in keys)
+
+
+def test_rank_at_most_keeps_ties_and_nulls(spark):
+    from tessera.operators.relational import rank_at_most
+
+    df = spark.createDataFrame([("a", 10), ("b", 10), ("c", 9), ("d", 8), ("e", 8), ("f", 8), ("g", 1), ("h", None)],
+                               "k string, v long")
+    got = sorted((r.k, r.rank) for r in rank_at_most(df, "v", 4).collect())
+    assert got == [("a", 1), ("b", 1), ("c", 3), ("d", 4), ("e", 4), ("f", 4)]
+    few = spark.createDataFrame([("a", 3), ("b", None)], "k string, v long")
+    assert sorted((r.k, r.rank) for r in rank_at_most(few, "v", 5).collect()) == [("a", 1), ("b", 2)]
