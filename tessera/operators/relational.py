@@ -41,7 +41,9 @@ def top_per_group(
 ) -> DataFrame:
     """The best row of each group; with ``ties`` every row sharing the best rank.
 
-    Filtering directly on the rank lets Spark cut each partition early.
+    Filtering directly on the rank lets Spark plan a partial ``WindowGroupLimit`` before
+    the shuffle: each task forwards only its best rows per group, so a group holding a
+    large share of the rows does not reach one task whole.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     fn = F.rank() if ties else F.row_number()

@@ -9,7 +9,8 @@ State lives in versioned Parquet folders (see ``state``), one version per step:
 * the pending list of order lines that could not resolve yet, retried every step.
 
 Every write goes to the step's own version, so a replayed step (after a crash, a lost
-executor or an at-least-once redelivery) recomputes and rewrites the same output.
+executor or an at-least-once redelivery) finds its committed outputs in place and
+completes only what is missing.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def step_clean(spark: SparkSession, root: str, e: Entity, new_stage: DataFrame,
     """Merge a step's landed rows into the entity's clean state; quarantine its rejects
     (unless the caller writes one quarantine for several entities).
 
-    Returns (previous state, new state). Replaying the step rewrites the same version.
+    Returns (previous state, new state). Replaying the step reuses the committed version.
     """
     typed = C.typed_rows(new_stage, e)
     prev_v = S.latest_before(spark, f"{root}/clean/{e.name}", step)
