@@ -206,6 +206,24 @@ FACT_LINES_SQL = _FACT_LINES + """
 SELECT order_item_id, order_id, CAST(round(quantity, 0) AS BIGINT) AS quantity, price, subtotal,
        delivery_status, estimated_time FROM fact"""
 
+# The clean order-line table without its surrogate key: each (item, order, dish) key's
+# latest accepted landed row.
+ORDER_ITEMS_SQL = f"""
+SELECT order_item_id, order_id_fk, menu_id_fk, quantity, price, subtotal, created_dt, modified_dt, _stg_file_name
+FROM (
+  SELECT {_long('orderitemid')} AS order_item_id, {_long('orderid')} AS order_id_fk, {_long('menuid')} AS menu_id_fk,
+         TRY_CAST(trim(quantity) AS DECIMAL(10,2)) AS quantity, TRY_CAST(trim(price) AS DECIMAL(10,2)) AS price,
+         TRY_CAST(trim(subtotal) AS DECIMAL(10,2)) AS subtotal,
+         try_strptime(createddate, {_MICROS}) AS created_dt, try_strptime(modifieddate, {_MICROS}) AS modified_dt,
+         _stg_file_name,
+         row_number() OVER (PARTITION BY {_long('orderitemid')}, {_long('orderid')}, {_long('menuid')}
+           ORDER BY _stg_file_load_ts DESC, try_strptime(modifieddate, {_MICROS}) DESC NULLS LAST,
+           _stg_file_name DESC, orderitemid DESC NULLS LAST, orderid DESC NULLS LAST, menuid DESC NULLS LAST,
+           quantity DESC NULLS LAST, price DESC NULLS LAST, subtotal DESC NULLS LAST,
+           createddate DESC NULLS LAST, modifieddate DESC NULLS LAST) AS rn
+  FROM stg_order_item WHERE {_whole('orderitemid')} AND {_STRICT['stg_order_item']})
+WHERE rn = 1"""
+
 WAREHOUSE_SQL = {
     "wh_enrich_location": ENRICH_LOCATION_SQL,
     "wh_load_history": LOAD_HISTORY_SQL,
@@ -220,4 +238,5 @@ WAREHOUSE_SQL = {
     "wh_pending_order_items": PENDING_ORDER_ITEMS_SQL,
     "wh_run_all": FACT_LINES_SQL,
     "wh_incremental_fact": FACT_LINES_SQL,
+    "wh_stream_order_items": ORDER_ITEMS_SQL,
 }

@@ -72,3 +72,9 @@ def test_fact_lines_match_sql_apart_from_keys(spark, data_root):
         same_rows(rows, duck_over(folder).execute(WS.FACT_LINES_SQL).fetchall())
         keys = fact.select("order_item_fact_sk").distinct().count()
         assert keys == len(rows)
+
+
+def test_clean_order_lines_match_sql_apart_from_keys(spark, data_root):
+    for folder in _folders(data_root):
+        got = W.wh_load_order_item(spark, folder).drop("order_item_sk").collect()
+        same_rows(got, duck_over(folder).execute(WS.ORDER_ITEMS_SQL).fetchall())
