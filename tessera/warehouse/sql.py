@@ -224,6 +224,40 @@ FROM (
   FROM stg_order_item WHERE {_whole('orderitemid')} AND {_STRICT['stg_order_item']})
 WHERE rn = 1"""
 
+# The rider dimension without its version key: the clean row of each rider after every
+# batch that touched it (name from the rider's first row), a new version where a tracked
+# column differs from the previous batch's row, NULL equal to NULL.
+_AGENT_RAW = ["deliveryagentid", "name", "phone", "vehicletype", "locationid", "status", "gender", "rating",
+              "createddate", "modifieddate"]
+DIM_DELIVERY_AGENT_SQL = f"""
+WITH acc AS (
+  SELECT {_long('deliveryagentid')} AS delivery_agent_id, _stg_file_load_ts AS b, name, phone,
+         vehicletype AS vehicle_type, {_long('locationid')} AS location_id_fk, status, gender,
+         TRY_CAST(trim(rating) AS DECIMAL(4,2)) AS rating,
+         row_number() OVER (PARTITION BY {_long('deliveryagentid')}, _stg_file_load_ts ORDER BY
+           try_strptime(modifieddate, {_MICROS}) DESC NULLS LAST, _stg_file_name DESC,
+           {', '.join(c + ' DESC NULLS LAST' for c in _AGENT_RAW)}) AS rn_batch,
+         row_number() OVER (PARTITION BY {_long('deliveryagentid')} ORDER BY _stg_file_load_ts,
+           try_strptime(modifieddate, {_MICROS}) NULLS FIRST, _stg_file_name,
+           {', '.join(c + ' NULLS FIRST' for c in _AGENT_RAW)}) AS rn_first
+  FROM stg_delivery_agent WHERE {_whole('deliveryagentid')}),
+firsts AS (SELECT delivery_agent_id, name FROM acc WHERE rn_first = 1),
+snap AS (
+  SELECT a.delivery_agent_id, a.b, f.name, a.phone, a.vehicle_type, a.location_id_fk, a.status, a.gender, a.rating
+  FROM acc a JOIN firsts f USING (delivery_agent_id) WHERE a.rn_batch = 1),
+flagged AS (
+  SELECT *, row_number() OVER w = 1
+            OR name IS DISTINCT FROM lag(name) OVER w OR phone IS DISTINCT FROM lag(phone) OVER w
+            OR vehicle_type IS DISTINCT FROM lag(vehicle_type) OVER w
+            OR location_id_fk IS DISTINCT FROM lag(location_id_fk) OVER w
+            OR status IS DISTINCT FROM lag(status) OVER w OR gender IS DISTINCT FROM lag(gender) OVER w
+            OR rating IS DISTINCT FROM lag(rating) OVER w AS opens
+  FROM snap WINDOW w AS (PARTITION BY delivery_agent_id ORDER BY b))
+SELECT delivery_agent_id, name, phone, vehicle_type, location_id_fk, status, gender, rating,
+       b AS eff_start_date, lead(b) OVER (PARTITION BY delivery_agent_id ORDER BY b) AS eff_end_date,
+       lead(b) OVER (PARTITION BY delivery_agent_id ORDER BY b) IS NULL AS is_current
+FROM flagged WHERE opens"""
+
 WAREHOUSE_SQL = {
     "wh_enrich_location": ENRICH_LOCATION_SQL,
     "wh_load_history": LOAD_HISTORY_SQL,

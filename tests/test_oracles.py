@@ -78,3 +78,11 @@ def test_clean_order_lines_match_sql_apart_from_keys(spark, data_root):
     for folder in _folders(data_root):
         got = W.wh_load_order_item(spark, folder).drop("order_item_sk").collect()
         same_rows(got, duck_over(folder).execute(WS.ORDER_ITEMS_SQL).fetchall())
+
+
+def test_rider_history_matches_sql_apart_from_keys(spark, data_root):
+    for folder in _folders(data_root):
+        dim = W.wh_dim_delivery_agent(spark, folder)
+        got = dim.drop("delivery_agent_hk").collect()
+        same_rows(got, duck_over(folder).execute(WS.DIM_DELIVERY_AGENT_SQL).fetchall())
+        assert dim.select("delivery_agent_hk").distinct().count() == len(got)
