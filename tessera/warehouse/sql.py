@@ -258,6 +258,30 @@ SELECT delivery_agent_id, name, phone, vehicle_type, location_id_fk, status, gen
        lead(b) OVER (PARTITION BY delivery_agent_id ORDER BY b) IS NULL AS is_current
 FROM flagged WHERE opens"""
 
+# The diner dimension without its version key; the key is the trimmed id text.
+_CUSTOMER_RAW = ["customerid", "name", "mobile", "email", "loginbyusing", "gender", "dob", "anniversary",
+                 "preferences", "createddate", "modifieddate"]
+_ISO_MICROS = "'%Y-%m-%dT%H:%M:%S.%f'"
+_CUSTOMER_TRACKED = ["name", "mobile", "email", "login_by_using", "gender", "dob", "anniversary", "preferences"]
+DIM_CUSTOMER_SQL = f"""
+WITH acc AS (
+  SELECT trim(customerid) AS customer_id, _stg_file_load_ts AS b, name, mobile, email,
+         loginbyusing AS login_by_using, gender, CAST(try_strptime(dob, '%Y-%m-%d') AS DATE) AS dob,
+         CAST(try_strptime(anniversary, '%Y-%m-%d') AS DATE) AS anniversary, preferences,
+         row_number() OVER (PARTITION BY trim(customerid), _stg_file_load_ts ORDER BY
+           try_strptime(modifieddate, {_ISO_MICROS}) DESC NULLS LAST, _stg_file_name DESC,
+           {', '.join(c + ' DESC NULLS LAST' for c in _CUSTOMER_RAW)}) AS rn_batch
+  FROM stg_customer WHERE {_whole('customerid')}),
+snap AS (SELECT * FROM acc WHERE rn_batch = 1),
+flagged AS (
+  SELECT *, row_number() OVER w = 1 OR {' OR '.join(f'{c} IS DISTINCT FROM lag({c}) OVER w' for c in _CUSTOMER_TRACKED)}
+    AS opens
+  FROM snap WINDOW w AS (PARTITION BY customer_id ORDER BY b))
+SELECT customer_id, {', '.join(_CUSTOMER_TRACKED)},
+       b AS eff_start_date, lead(b) OVER (PARTITION BY customer_id ORDER BY b) AS eff_end_date,
+       lead(b) OVER (PARTITION BY customer_id ORDER BY b) IS NULL AS is_current
+FROM flagged WHERE opens"""
+
 WAREHOUSE_SQL = {
     "wh_enrich_location": ENRICH_LOCATION_SQL,
     "wh_load_history": LOAD_HISTORY_SQL,

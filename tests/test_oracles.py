@@ -86,3 +86,9 @@ def test_rider_history_matches_sql_apart_from_keys(spark, data_root):
         got = dim.drop("delivery_agent_hk").collect()
         same_rows(got, duck_over(folder).execute(WS.DIM_DELIVERY_AGENT_SQL).fetchall())
         assert dim.select("delivery_agent_hk").distinct().count() == len(got)
+
+
+def test_diner_history_matches_sql_apart_from_keys(spark, data_root):
+    for folder in _folders(data_root):
+        got = W.wh_dim_customer(spark, folder).drop("customer_hk").collect()
+        same_rows(got, duck_over(folder).execute(WS.DIM_CUSTOMER_SQL).fetchall())
