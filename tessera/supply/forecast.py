@@ -28,8 +28,8 @@ def demand_forecast(t: SupplyChain, horizon: int = 3) -> DataFrame:
     forecast for that month).
     """
     orders = t.orders.where(F.col("order_date").isNotNull()).withColumn("_m", _month_index("order_date"))
-    span = orders.agg(F.min("_m").alias("m0"), F.max("_m").alias("m1"))
-    m0, m1 = span.select("m0").scalar(), span.select("m1").scalar()
+    span = orders.agg(F.struct(F.min("_m").alias("m0"), F.max("_m").alias("m1"))).scalar()
+    m0, m1 = span.getField("m0"), span.getField("m1")
     x = F.col("_m") - m0
     per = orders.groupBy("product_id").agg(
         F.sum("quantity_ordered").cast("double").alias("sy"),
