@@ -282,6 +282,24 @@ SELECT customer_id, {', '.join(_CUSTOMER_TRACKED)},
        lead(b) OVER (PARTITION BY customer_id ORDER BY b) IS NULL AS is_current
 FROM flagged WHERE opens"""
 
+def _profile_rows() -> str:
+    from tessera.warehouse.entities import ENTITIES, LINEAGE
+
+    parts = []
+    for e in ENTITIES.values():
+        for c in [*e.stage_columns, *LINEAGE]:
+            text = c not in ("_stg_file_load_ts", "_copy_data_ts")
+            typ = "string" if text else "timestamp_ntz"
+            longest = f"CAST(max(length({c})) AS INTEGER)" if text else "CAST(NULL AS INTEGER)"
+            parts.append(f"SELECT '{e.stage_table}' AS table_name, '{c}' AS column_name, '{typ}' AS data_type, "
+                         f"count(*) AS rows, count(*) - count({c}) AS nulls, {longest} AS max_length "
+                         f"FROM {e.stage_table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Per stage column: type, rows, NULLs and the longest text in characters.
+COLUMN_PROFILE_SQL = _profile_rows()
+
 WAREHOUSE_SQL = {
     "wh_enrich_location": ENRICH_LOCATION_SQL,
     "wh_load_history": LOAD_HISTORY_SQL,
@@ -297,4 +315,5 @@ WAREHOUSE_SQL = {
     "wh_run_all": FACT_LINES_SQL,
     "wh_incremental_fact": FACT_LINES_SQL,
     "wh_stream_order_items": ORDER_ITEMS_SQL,
+    "wh_column_profile": COLUMN_PROFILE_SQL,
 }
