@@ -300,6 +300,83 @@ def _profile_rows() -> str:
 # Per stage column: type, rows, NULLs and the longest text in characters.
 COLUMN_PROFILE_SQL = _profile_rows()
 
+def _latest(table: str, key_cols: list[str], raw: list[str], modified: str, fmt: str, strict: str = "true",
+            first: bool = False) -> str:
+    """Window ranking a stage table's accepted rows by the load order (latest or first)."""
+    keys = ", ".join(_long(k) for k in key_cols)
+    d = "" if first else " DESC"
+    nulls = "NULLS FIRST" if first else "NULLS LAST"
+    order = ", ".join([f"_stg_file_load_ts{d}", f"try_strptime({modified}, {fmt}){d} {nulls}", f"_stg_file_name{d}"]
+                      + [f"{c}{d} {nulls}" for c in raw])
+    return f"row_number() OVER (PARTITION BY {keys} ORDER BY {order})"
+
+
+_SECONDS = "'%Y-%m-%d %H:%M:%S'"
+_ISO_SECONDS = "'%Y-%m-%dT%H:%M:%S'"
+
+# Child rows of the clean tables whose non-NULL foreign key has no parent.
+ORPHAN_REPORT_SQL = f"""
+WITH loc AS (SELECT DISTINCT {_long('locationid')} AS id FROM stg_location
+             WHERE {_whole('locationid')} AND {_STRICT['stg_location']}),
+cust AS (SELECT DISTINCT TRY_CAST(trim(customerid) AS BIGINT) AS id FROM stg_customer WHERE {_whole('customerid')}),
+rest_all AS (SELECT {_long('restaurantid')} AS id, {_long('locationid')} AS fk,
+             {_latest('stg_restaurant', ['restaurantid'], ['restaurantid', 'name', 'cuisinetype', 'pricing_for_2',
+                      'restaurant_phone', 'operatinghours', 'locationid', 'activeflag', 'openstatus', 'locality',
+                      'restaurant_address', 'latitude', 'longitude', 'createddate', 'modifieddate'],
+                      'modifieddate', _MICROS)} AS rn
+             FROM stg_restaurant WHERE {_whole('restaurantid')}),
+agent_all AS (SELECT {_long('deliveryagentid')} AS id, {_long('locationid')} AS fk,
+              {_latest('stg_delivery_agent', ['deliveryagentid'], _AGENT_RAW, 'modifieddate', _MICROS)} AS rn
+              FROM stg_delivery_agent WHERE {_whole('deliveryagentid')}),
+addr_all AS (SELECT {_long('addressid')} AS id, {_long('customerid')} AS fk,
+             {_latest('stg_address', ['addressid'], ['addressid', 'customerid', 'flatno', 'houseno', 'floor',
+                      'building', 'landmark', 'locality', 'city', 'state', 'pincode', 'coordinates', 'primaryflag',
+                      'addresstype', 'createddate', 'modifieddate'], 'modifieddate', _ISO_SECONDS, first=True)} AS rn
+             FROM stg_address WHERE {_whole('addressid')} AND {_STRICT['stg_address']}),
+menu_all AS (SELECT {_long('menuid')} AS id, {_long('restaurantid')} AS fk,
+             {_latest('stg_menu', ['menuid'], ['menuid', 'restaurantid', 'itemname', 'description', 'price',
+                      'category', 'availability', 'itemtype', 'createddate', 'modifieddate'],
+                      'modifieddate', _MICROS)} AS rn
+             FROM stg_menu WHERE {_whole('menuid')}),
+ord_all AS (SELECT {_long('orderid')} AS id, {_long('customerid')} AS cust_fk, {_long('restaurantid')} AS rest_fk,
+            {_latest('stg_orders', ['orderid'], ['orderid', 'customerid', 'restaurantid', 'orderdate', 'totalamount',
+                     'status', 'paymentmethod', 'createddate', 'modifieddate'], 'modifieddate', _MICROS,
+                     first=True)} AS rn
+            FROM stg_orders WHERE {_whole('orderid')}),
+item AS (SELECT DISTINCT {_long('orderitemid')} AS item_id, {_long('orderid')} AS order_id, {_long('menuid')} AS menu_id
+         FROM stg_order_item WHERE {_whole('orderitemid')} AND {_STRICT['stg_order_item']}),
+deliv_all AS (SELECT {_long('deliveryid')} AS delivery_id, {_long('orderid')} AS order_id,
+              {_long('deliveryagentid')} AS agent_id, {_long('deliveryaddress')} AS address_id,
+              {_latest('stg_delivery', ['deliveryid', 'orderid', 'deliveryagentid'], ['deliveryid', 'orderid',
+                       'deliveryagentid', 'deliverystatus', 'estimatedtime', 'deliveryaddress', 'deliverydate',
+                       'createddate', 'modifieddate'], 'modifieddate', _MICROS)} AS rn
+              FROM stg_delivery WHERE {_whole('deliveryid')} AND {_STRICT['stg_delivery']}),
+rest AS (SELECT id, fk FROM rest_all WHERE rn = 1), agent AS (SELECT id, fk FROM agent_all WHERE rn = 1),
+addr AS (SELECT id, fk FROM addr_all WHERE rn = 1), menu AS (SELECT id, fk FROM menu_all WHERE rn = 1),
+ord AS (SELECT id, cust_fk, rest_fk FROM ord_all WHERE rn = 1), deliv AS (SELECT * FROM deliv_all WHERE rn = 1)
+SELECT 'restaurant.location_id_fk' AS relationship, CAST(id AS VARCHAR) AS child_key, fk AS missing_key
+  FROM rest WHERE fk IS NOT NULL AND fk NOT IN (SELECT id FROM loc)
+UNION ALL SELECT 'delivery_agent.location_id_fk', CAST(id AS VARCHAR), fk FROM agent
+  WHERE fk IS NOT NULL AND fk NOT IN (SELECT id FROM loc)
+UNION ALL SELECT 'address.customer_id_fk', CAST(id AS VARCHAR), fk FROM addr
+  WHERE fk IS NOT NULL AND fk NOT IN (SELECT id FROM cust WHERE id IS NOT NULL)
+UNION ALL SELECT 'orders.customer_id_fk', CAST(id AS VARCHAR), cust_fk FROM ord
+  WHERE cust_fk IS NOT NULL AND cust_fk NOT IN (SELECT id FROM cust WHERE id IS NOT NULL)
+UNION ALL SELECT 'menu.restaurant_id_fk', CAST(id AS VARCHAR), fk FROM menu
+  WHERE fk IS NOT NULL AND fk NOT IN (SELECT id FROM rest)
+UNION ALL SELECT 'orders.restaurant_id_fk', CAST(id AS VARCHAR), rest_fk FROM ord
+  WHERE rest_fk IS NOT NULL AND rest_fk NOT IN (SELECT id FROM rest)
+UNION ALL SELECT 'order_item.order_id_fk', concat_ws('|', item_id, order_id, menu_id), order_id FROM item
+  WHERE order_id NOT IN (SELECT id FROM ord)
+UNION ALL SELECT 'delivery.order_id_fk', concat_ws('|', delivery_id, order_id, agent_id), order_id FROM deliv
+  WHERE order_id NOT IN (SELECT id FROM ord)
+UNION ALL SELECT 'order_item.menu_id_fk', concat_ws('|', item_id, order_id, menu_id), menu_id FROM item
+  WHERE menu_id NOT IN (SELECT id FROM menu)
+UNION ALL SELECT 'delivery.delivery_agent_id_fk', concat_ws('|', delivery_id, order_id, agent_id), agent_id FROM deliv
+  WHERE agent_id NOT IN (SELECT id FROM agent)
+UNION ALL SELECT 'delivery.customer_address_id_fk', concat_ws('|', delivery_id, order_id, agent_id), address_id
+  FROM deliv WHERE address_id IS NOT NULL AND address_id NOT IN (SELECT id FROM addr)"""
+
 WAREHOUSE_SQL = {
     "wh_enrich_location": ENRICH_LOCATION_SQL,
     "wh_load_history": LOAD_HISTORY_SQL,
@@ -316,4 +393,5 @@ WAREHOUSE_SQL = {
     "wh_incremental_fact": FACT_LINES_SQL,
     "wh_stream_order_items": ORDER_ITEMS_SQL,
     "wh_column_profile": COLUMN_PROFILE_SQL,
+    "wh_orphan_report": ORPHAN_REPORT_SQL,
 }

@@ -39,7 +39,7 @@ WAREHOUSE = [
     (W.wh_duplicate_keys, WS.DUPLICATE_KEYS_SQL), (W.wh_kpi_yearly, WS.KPI_YEARLY_SQL),
     (W.wh_kpi_monthly, WS.KPI_MONTHLY_SQL), (W.wh_kpi_weekday, WS.KPI_WEEKDAY_SQL),
     (W.wh_kpi_restaurant, WS.KPI_RESTAURANT_SQL), (W.wh_pending_order_items, WS.PENDING_ORDER_ITEMS_SQL),
-    (W.wh_column_profile, WS.COLUMN_PROFILE_SQL),
+    (W.wh_column_profile, WS.COLUMN_PROFILE_SQL), (W.wh_orphan_report, WS.ORPHAN_REPORT_SQL),
 ]
 
 
