@@ -377,6 +377,24 @@ UNION ALL SELECT 'delivery.delivery_agent_id_fk', concat_ws('|', delivery_id, or
 UNION ALL SELECT 'delivery.customer_address_id_fk', concat_ws('|', delivery_id, order_id, agent_id), address_id
   FROM deliv WHERE address_id IS NOT NULL AND address_id NOT IN (SELECT id FROM addr)"""
 
+# One calendar row per day from the earliest clean order date (each order's first row)
+# to 2024-12-31.
+DIM_DATE_SQL = f"""
+WITH o AS (
+  SELECT try_strptime(orderdate, {_MICROS}) AS order_date,
+         {_latest('stg_orders', ['orderid'], ['orderid', 'customerid', 'restaurantid', 'orderdate', 'totalamount',
+                  'status', 'paymentmethod', 'createddate', 'modifieddate'], 'modifieddate', _MICROS, first=True)} AS rn
+  FROM stg_orders WHERE {_whole('orderid')}),
+span AS (SELECT min(CAST(order_date AS DATE)) AS lo FROM o WHERE rn = 1),
+days AS (SELECT CAST(unnest(generate_series(lo, DATE '2024-12-31', INTERVAL 1 DAY)) AS DATE) AS d
+         FROM span WHERE lo <= DATE '2024-12-31')
+SELECT CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_dim_hk, d AS calendar_date, CAST(year(d) AS INTEGER) AS year,
+       CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month,
+       CAST(weekofyear(d) AS INTEGER) AS week, CAST(dayofyear(d) AS INTEGER) AS day_of_year,
+       CAST(dayofweek(d) AS INTEGER) AS day_of_week, CAST(day(d) AS INTEGER) AS day_of_the_month,
+       strftime(d, '%a') AS day_name
+FROM days"""
+
 WAREHOUSE_SQL = {
     "wh_enrich_location": ENRICH_LOCATION_SQL,
     "wh_load_history": LOAD_HISTORY_SQL,
@@ -394,4 +412,5 @@ WAREHOUSE_SQL = {
     "wh_stream_order_items": ORDER_ITEMS_SQL,
     "wh_column_profile": COLUMN_PROFILE_SQL,
     "wh_orphan_report": ORPHAN_REPORT_SQL,
+    "wh_dim_date": DIM_DATE_SQL,
 }
