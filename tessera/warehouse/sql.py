@@ -395,6 +395,42 @@ SELECT CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_dim_hk, d AS calendar_date,
        strftime(d, '%a') AS day_name
 FROM days"""
 
+_CHANGE_COLS = ["name", "mobile", "email", "login_by_using", "gender", "dob", "anniversary", "preferences",
+                "created_dt", "modified_dt"]
+_CUSTOMER_ROWS = f"""
+acc AS (
+  SELECT trim(customerid) AS customer_id, _stg_file_load_ts AS b, name, mobile, email, loginbyusing AS login_by_using,
+         gender, CAST(try_strptime(dob, '%Y-%m-%d') AS DATE) AS dob,
+         CAST(try_strptime(anniversary, '%Y-%m-%d') AS DATE) AS anniversary, preferences,
+         try_strptime(createddate, {_ISO_MICROS}) AS created_dt, try_strptime(modifieddate, {_ISO_MICROS}) AS modified_dt,
+         _stg_file_name, {', '.join(f'{c} AS raw_{c}' for c in _CUSTOMER_RAW)}
+  FROM stg_customer WHERE {_whole('customerid')}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY b DESC, modified_dt DESC NULLS LAST,
+              _stg_file_name DESC, {', '.join(f'raw_{c} DESC NULLS LAST' for c in _CUSTOMER_RAW)}) AS rn_after,
+         row_number() OVER (PARTITION BY customer_id, b < TIMESTAMP '2024-07-01' ORDER BY b DESC,
+              modified_dt DESC NULLS LAST, _stg_file_name DESC,
+              {', '.join(f'raw_{c} DESC NULLS LAST' for c in _CUSTOMER_RAW)}) AS rn_part
+  FROM acc)"""
+
+# Net changes of the clean diner table between files landed before 2024-07-01 and all files.
+CUSTOMER_CHANGES_SQL = f"""
+WITH {_CUSTOMER_ROWS},
+aft AS (SELECT * FROM ranked WHERE rn_after = 1),
+bef AS (SELECT * FROM ranked WHERE rn_part = 1 AND b < TIMESTAMP '2024-07-01'),
+j AS (
+  SELECT a.customer_id, bef.customer_id IS NOT NULL AS existed,
+         bef.customer_id IS NOT NULL AND ({' OR '.join(f'a.{c} IS DISTINCT FROM bef.{c}' for c in _CHANGE_COLS)}) AS changed,
+         {', '.join(f'a.{c} AS a_{c}' for c in _CHANGE_COLS)}, {', '.join(f'bef.{c} AS b_{c}' for c in _CHANGE_COLS)}
+  FROM aft a LEFT JOIN bef USING (customer_id))
+SELECT 'INSERT' AS _action, changed AS _is_update, customer_id, {', '.join(f'a_{c} AS {c}' for c in _CHANGE_COLS)}
+FROM j WHERE NOT existed OR changed
+UNION ALL
+SELECT 'DELETE', true, customer_id, {', '.join(f'b_{c}' for c in _CHANGE_COLS)} FROM j WHERE changed"""
+
+CHANGE_COUNTS_SQL = f"""
+SELECT _action, _is_update, count(*) AS changes FROM ({CUSTOMER_CHANGES_SQL}) GROUP BY 1, 2"""
+
 WAREHOUSE_SQL = {
     "wh_enrich_location": ENRICH_LOCATION_SQL,
     "wh_load_history": LOAD_HISTORY_SQL,
@@ -413,4 +449,6 @@ WAREHOUSE_SQL = {
     "wh_column_profile": COLUMN_PROFILE_SQL,
     "wh_orphan_report": ORPHAN_REPORT_SQL,
     "wh_dim_date": DIM_DATE_SQL,
+    "wh_customer_changes": CUSTOMER_CHANGES_SQL,
+    "wh_change_counts": CHANGE_COUNTS_SQL,
 }

@@ -40,7 +40,8 @@ WAREHOUSE = [
     (W.wh_kpi_monthly, WS.KPI_MONTHLY_SQL), (W.wh_kpi_weekday, WS.KPI_WEEKDAY_SQL),
     (W.wh_kpi_restaurant, WS.KPI_RESTAURANT_SQL), (W.wh_pending_order_items, WS.PENDING_ORDER_ITEMS_SQL),
     (W.wh_column_profile, WS.COLUMN_PROFILE_SQL), (W.wh_orphan_report, WS.ORPHAN_REPORT_SQL),
-    (W.wh_dim_date, WS.DIM_DATE_SQL),
+    (W.wh_dim_date, WS.DIM_DATE_SQL), (W.wh_customer_changes, WS.CUSTOMER_CHANGES_SQL),
+    (W.wh_change_counts, WS.CHANGE_COUNTS_SQL),
 ]
 
 
