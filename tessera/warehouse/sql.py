@@ -431,6 +431,42 @@ SELECT 'DELETE', true, customer_id, {', '.join(f'b_{c}' for c in _CHANGE_COLS)}
 CHANGE_COUNTS_SQL = f"""
 SELECT _action, _is_update, count(*) AS changes FROM ({CUSTOMER_CHANGES_SQL}) GROUP BY 1, 2"""
 
+_ORDER_RAW = ["orderid", "customerid", "restaurantid", "orderdate", "totalamount", "status", "paymentmethod",
+              "createddate", "modifieddate"]
+
+# The clean orders: customer, restaurant, order date and creation time from each order's
+# first row; amount, status, payment method, modified time and file from its latest row.
+LOAD_ORDERS_SQL = f"""
+WITH acc AS (
+  SELECT {_long('orderid')} AS order_id, {_long('customerid')} AS customer_id_fk,
+         {_long('restaurantid')} AS restaurant_id_fk, try_strptime(orderdate, {_MICROS}) AS order_date,
+         TRY_CAST(trim(totalamount) AS DECIMAL(10,2)) AS total_amount, status, paymentmethod AS payment_method,
+         try_strptime(createddate, {_MICROS}) AS created_dt, try_strptime(modifieddate, {_MICROS}) AS modified_dt,
+         _stg_file_name,
+         {_latest('stg_orders', ['orderid'], _ORDER_RAW, 'modifieddate', _MICROS)} AS rn_last,
+         {_latest('stg_orders', ['orderid'], _ORDER_RAW, 'modifieddate', _MICROS, first=True)} AS rn_first
+  FROM stg_orders WHERE {_whole('orderid')})
+SELECT l.order_id AS order_sk, l.order_id, f.customer_id_fk, f.restaurant_id_fk, f.order_date, l.total_amount,
+       l.status, l.payment_method, f.created_dt, l.modified_dt, l._stg_file_name
+FROM acc l JOIN acc f ON l.order_id = f.order_id AND l.rn_last = 1 AND f.rn_first = 1"""
+
+_MENU_RAW = ["menuid", "restaurantid", "itemname", "description", "price", "category", "availability", "itemtype",
+             "createddate", "modifieddate"]
+
+# The clean menu: every column from each dish's latest row.
+LOAD_MENU_SQL = f"""
+SELECT menu_id AS menu_sk, menu_id, restaurant_id_fk, item_name, description, price, category, availability,
+       item_type, created_dt, modified_dt, _stg_file_name
+FROM (
+  SELECT {_long('menuid')} AS menu_id, {_long('restaurantid')} AS restaurant_id_fk, trim(itemname) AS item_name,
+         trim(description) AS description, TRY_CAST(trim(price) AS DECIMAL(10,2)) AS price, trim(category) AS category,
+         CASE lower(availability) WHEN 'true' THEN true WHEN 'false' THEN false END AS availability,
+         trim(itemtype) AS item_type, try_strptime(createddate, {_MICROS}) AS created_dt,
+         try_strptime(modifieddate, {_MICROS}) AS modified_dt, _stg_file_name,
+         {_latest('stg_menu', ['menuid'], _MENU_RAW, 'modifieddate', _MICROS)} AS rn
+  FROM stg_menu WHERE {_whole('menuid')})
+WHERE rn = 1"""
+
 WAREHOUSE_SQL = {
     "wh_enrich_location": ENRICH_LOCATION_SQL,
     "wh_load_history": LOAD_HISTORY_SQL,
@@ -451,4 +487,6 @@ WAREHOUSE_SQL = {
     "wh_dim_date": DIM_DATE_SQL,
     "wh_customer_changes": CUSTOMER_CHANGES_SQL,
     "wh_change_counts": CHANGE_COUNTS_SQL,
+    "wh_load_orders": LOAD_ORDERS_SQL,
+    "wh_load_menu": LOAD_MENU_SQL,
 }

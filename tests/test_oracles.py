@@ -41,7 +41,8 @@ WAREHOUSE = [
     (W.wh_kpi_restaurant, WS.KPI_RESTAURANT_SQL), (W.wh_pending_order_items, WS.PENDING_ORDER_ITEMS_SQL),
     (W.wh_column_profile, WS.COLUMN_PROFILE_SQL), (W.wh_orphan_report, WS.ORPHAN_REPORT_SQL),
     (W.wh_dim_date, WS.DIM_DATE_SQL), (W.wh_customer_changes, WS.CUSTOMER_CHANGES_SQL),
-    (W.wh_change_counts, WS.CHANGE_COUNTS_SQL),
+    (W.wh_change_counts, WS.CHANGE_COUNTS_SQL), (W.wh_load_orders, WS.LOAD_ORDERS_SQL),
+    (W.wh_load_menu, WS.LOAD_MENU_SQL),
 ]
 
 
