@@ -467,6 +467,57 @@ FROM (
   FROM stg_menu WHERE {_whole('menuid')})
 WHERE rn = 1"""
 
+_ADDRESS_RAW = ["addressid", "customerid", "flatno", "houseno", "floor", "building", "landmark", "locality", "city",
+                "state", "pincode", "coordinates", "primaryflag", "addresstype", "createddate", "modifieddate"]
+_ADDRESS_TEXT = ["flatno AS flat_no", "houseno AS house_no", "floor", "building", "landmark", "locality", "city",
+                 "state", "pincode", "coordinates", "primaryflag AS primary_flag", "addresstype AS address_type"]
+
+# The clean addresses: the owning diner from each address's first row, the rest latest.
+LOAD_ADDRESS_SQL = f"""
+WITH acc AS (
+  SELECT {_long('addressid')} AS address_id, {_long('customerid')} AS customer_id_fk, {', '.join(_ADDRESS_TEXT)},
+         try_strptime(createddate, {_ISO_SECONDS}) AS created_date,
+         try_strptime(modifieddate, {_ISO_SECONDS}) AS modified_date, _stg_file_name,
+         {_latest('stg_address', ['addressid'], _ADDRESS_RAW, 'modifieddate', _ISO_SECONDS)} AS rn_last,
+         {_latest('stg_address', ['addressid'], _ADDRESS_RAW, 'modifieddate', _ISO_SECONDS, first=True)} AS rn_first
+  FROM stg_address WHERE {_whole('addressid')} AND {_STRICT['stg_address']})
+SELECT l.address_id AS address_sk, l.address_id, f.customer_id_fk, l.flat_no, l.house_no, l.floor, l.building,
+       l.landmark, l.locality, l.city, l.state, l.pincode, l.coordinates, l.primary_flag, l.address_type,
+       l.created_date, l.modified_date, l._stg_file_name
+FROM acc l JOIN acc f ON l.address_id = f.address_id AND l.rn_last = 1 AND f.rn_first = 1"""
+
+# The clean riders: the name from each rider's first row, the rest latest.
+LOAD_DELIVERY_AGENT_SQL = f"""
+WITH acc AS (
+  SELECT {_long('deliveryagentid')} AS delivery_agent_id, name, phone, vehicletype AS vehicle_type,
+         {_long('locationid')} AS location_id_fk, status, gender, TRY_CAST(trim(rating) AS DECIMAL(4,2)) AS rating,
+         try_strptime(createddate, {_MICROS}) AS created_dt, try_strptime(modifieddate, {_MICROS}) AS modified_dt,
+         _stg_file_name,
+         {_latest('stg_delivery_agent', ['deliveryagentid'], _AGENT_RAW, 'modifieddate', _MICROS)} AS rn_last,
+         {_latest('stg_delivery_agent', ['deliveryagentid'], _AGENT_RAW, 'modifieddate', _MICROS, first=True)} AS rn_first
+  FROM stg_delivery_agent WHERE {_whole('deliveryagentid')})
+SELECT l.delivery_agent_id AS delivery_agent_sk, l.delivery_agent_id, f.name, l.phone, l.vehicle_type,
+       l.location_id_fk, l.status, l.gender, l.rating, l.created_dt, l.modified_dt, l._stg_file_name
+FROM acc l JOIN acc f ON l.delivery_agent_id = f.delivery_agent_id AND l.rn_last = 1 AND f.rn_first = 1"""
+
+_RESTAURANT_RAW = ["restaurantid", "name", "cuisinetype", "pricing_for_2", "restaurant_phone", "operatinghours",
+                   "locationid", "activeflag", "openstatus", "locality", "restaurant_address", "latitude",
+                   "longitude", "createddate", "modifieddate"]
+
+# The clean restaurants: every column from each restaurant's latest row.
+LOAD_RESTAURANT_SQL = f"""
+SELECT restaurant_id AS restaurant_sk, * EXCLUDE (rn) FROM (
+  SELECT {_long('restaurantid')} AS restaurant_id, name, cuisinetype AS cuisine_type,
+         TRY_CAST(trim(pricing_for_2) AS DECIMAL(10,2)) AS pricing_for_two, restaurant_phone,
+         operatinghours AS operating_hours, {_long('locationid')} AS location_id_fk, activeflag AS active_flag,
+         openstatus AS open_status, locality, restaurant_address,
+         TRY_CAST(trim(latitude) AS DECIMAL(9,6)) AS latitude, TRY_CAST(trim(longitude) AS DECIMAL(9,6)) AS longitude,
+         try_strptime(createddate, {_MICROS}) AS created_dt, try_strptime(modifieddate, {_MICROS}) AS modified_dt,
+         _stg_file_name,
+         {_latest('stg_restaurant', ['restaurantid'], _RESTAURANT_RAW, 'modifieddate', _MICROS)} AS rn
+  FROM stg_restaurant WHERE {_whole('restaurantid')})
+WHERE rn = 1"""
+
 WAREHOUSE_SQL = {
     "wh_enrich_location": ENRICH_LOCATION_SQL,
     "wh_load_history": LOAD_HISTORY_SQL,
@@ -489,4 +540,7 @@ WAREHOUSE_SQL = {
     "wh_change_counts": CHANGE_COUNTS_SQL,
     "wh_load_orders": LOAD_ORDERS_SQL,
     "wh_load_menu": LOAD_MENU_SQL,
+    "wh_load_address": LOAD_ADDRESS_SQL,
+    "wh_load_delivery_agent": LOAD_DELIVERY_AGENT_SQL,
+    "wh_load_restaurant": LOAD_RESTAURANT_SQL,
 }

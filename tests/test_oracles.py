@@ -42,7 +42,8 @@ WAREHOUSE = [
     (W.wh_column_profile, WS.COLUMN_PROFILE_SQL), (W.wh_orphan_report, WS.ORPHAN_REPORT_SQL),
     (W.wh_dim_date, WS.DIM_DATE_SQL), (W.wh_customer_changes, WS.CUSTOMER_CHANGES_SQL),
     (W.wh_change_counts, WS.CHANGE_COUNTS_SQL), (W.wh_load_orders, WS.LOAD_ORDERS_SQL),
-    (W.wh_load_menu, WS.LOAD_MENU_SQL),
+    (W.wh_load_menu, WS.LOAD_MENU_SQL), (W.wh_load_address, WS.LOAD_ADDRESS_SQL),
+    (W.wh_load_delivery_agent, WS.LOAD_DELIVERY_AGENT_SQL), (W.wh_load_restaurant, WS.LOAD_RESTAURANT_SQL),
 ]
 
 
