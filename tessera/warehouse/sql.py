@@ -518,6 +518,12 @@ SELECT restaurant_id AS restaurant_sk, * EXCLUDE (rn) FROM (
   FROM stg_restaurant WHERE {_whole('restaurantid')})
 WHERE rn = 1"""
 
+# The rider dimension with its version key: rider id * 2^20 + the version's ordinal.
+DIM_DELIVERY_AGENT_KEYED_SQL = f"""
+SELECT delivery_agent_id * 1048576 + row_number() OVER (PARTITION BY delivery_agent_id ORDER BY eff_start_date)
+         AS delivery_agent_hk, *
+FROM ({DIM_DELIVERY_AGENT_SQL})"""
+
 WAREHOUSE_SQL = {
     "wh_enrich_location": ENRICH_LOCATION_SQL,
     "wh_load_history": LOAD_HISTORY_SQL,
@@ -543,4 +549,5 @@ WAREHOUSE_SQL = {
     "wh_load_address": LOAD_ADDRESS_SQL,
     "wh_load_delivery_agent": LOAD_DELIVERY_AGENT_SQL,
     "wh_load_restaurant": LOAD_RESTAURANT_SQL,
+    "wh_dim_delivery_agent": DIM_DELIVERY_AGENT_KEYED_SQL,
 }
