@@ -524,6 +524,30 @@ SELECT delivery_agent_id * 1048576 + row_number() OVER (PARTITION BY delivery_ag
          AS delivery_agent_hk, *
 FROM ({DIM_DELIVERY_AGENT_SQL})"""
 
+_MENU_TRACKED = ["restaurant_id_fk", "item_name", "description", "price", "category", "availability", "item_type"]
+
+# The menu dimension with its version keys: dish id * 2^20 + the version's ordinal.
+DIM_MENU_SQL = f"""
+WITH acc AS (
+  SELECT {_long('menuid')} AS menu_id, _stg_file_load_ts AS b, {_long('restaurantid')} AS restaurant_id_fk,
+         trim(itemname) AS item_name, trim(description) AS description,
+         TRY_CAST(trim(price) AS DECIMAL(10,2)) AS price, trim(category) AS category,
+         CASE lower(availability) WHEN 'true' THEN true WHEN 'false' THEN false END AS availability,
+         trim(itemtype) AS item_type,
+         row_number() OVER (PARTITION BY {_long('menuid')}, _stg_file_load_ts ORDER BY
+           try_strptime(modifieddate, {_MICROS}) DESC NULLS LAST, _stg_file_name DESC,
+           {', '.join(c + ' DESC NULLS LAST' for c in _MENU_RAW)}) AS rn_batch
+  FROM stg_menu WHERE {_whole('menuid')}),
+snap AS (SELECT * FROM acc WHERE rn_batch = 1),
+flagged AS (
+  SELECT *, row_number() OVER w = 1 OR {' OR '.join(f'{c} IS DISTINCT FROM lag({c}) OVER w' for c in _MENU_TRACKED)}
+    AS opens
+  FROM snap WINDOW w AS (PARTITION BY menu_id ORDER BY b)),
+versions AS (SELECT * FROM flagged WHERE opens)
+SELECT menu_id * 1048576 + row_number() OVER v AS menu_dim_key, menu_id, {', '.join(_MENU_TRACKED)},
+       b AS eff_start_date, lead(b) OVER v AS eff_end_date, lead(b) OVER v IS NULL AS is_current
+FROM versions WINDOW v AS (PARTITION BY menu_id ORDER BY b)"""
+
 WAREHOUSE_SQL = {
     "wh_enrich_location": ENRICH_LOCATION_SQL,
     "wh_load_history": LOAD_HISTORY_SQL,
@@ -550,4 +574,5 @@ WAREHOUSE_SQL = {
     "wh_load_delivery_agent": LOAD_DELIVERY_AGENT_SQL,
     "wh_load_restaurant": LOAD_RESTAURANT_SQL,
     "wh_dim_delivery_agent": DIM_DELIVERY_AGENT_KEYED_SQL,
+    "wh_dim_menu": DIM_MENU_SQL,
 }

@@ -44,7 +44,7 @@ WAREHOUSE = [
     (W.wh_change_counts, WS.CHANGE_COUNTS_SQL), (W.wh_load_orders, WS.LOAD_ORDERS_SQL),
     (W.wh_load_menu, WS.LOAD_MENU_SQL), (W.wh_load_address, WS.LOAD_ADDRESS_SQL),
     (W.wh_load_delivery_agent, WS.LOAD_DELIVERY_AGENT_SQL), (W.wh_load_restaurant, WS.LOAD_RESTAURANT_SQL),
-    (W.wh_dim_delivery_agent, WS.DIM_DELIVERY_AGENT_KEYED_SQL),
+    (W.wh_dim_delivery_agent, WS.DIM_DELIVERY_AGENT_KEYED_SQL), (W.wh_dim_menu, WS.DIM_MENU_SQL),
 ]
 
 
