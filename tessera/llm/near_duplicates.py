@@ -27,7 +27,7 @@ WORDS, PERCENT = 5, 80
 BAND = 1.25  # sizes within a band differ by up to this factor
 SPARE = 0.15  # share of extra segments, so that as many costly keys can be left out
 COSTLY = 24  # sets under one key from which the key counts as costly
-SKETCH = 16  # 64-bit words of parity sketch per set
+SKETCH = 1024  # bits of the smallest parity sketch
 
 
 @lru_cache(maxsize=None)
@@ -79,26 +79,35 @@ def segment_keys(shingles: np.ndarray, band: int, percent: int) -> np.ndarray:
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """Each shingle flips one bit, so sets differ in at least as many shingles as their sketches in bits."""
-    flips = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) & 1
+    """Each shingle flips one bit, so sets differ in at least as many shingles as their sketches in bits.
+
+    The number of bits is a power of two no less than the set's size, else large sketches
+    would be too full to tell sets apart.
+    """
+    bits = max(SKETCH, 1 << max(len(shingles) - 1, 0).bit_length())
+    flips = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % bits, minlength=bits) & 1
     return np.packbits(flips.astype(np.uint8)).view(np.int64)
 
 
+def _fold(sketch: np.ndarray, words: int) -> np.ndarray:
+    """The sketch that the same set has with fewer bits."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, words), axis=0)
+
+
 def _profiles(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch.column(1), words)
-            name = [int(mix(s + np.uint64(5)).sum(dtype=np.uint64).view(np.int64)) for s in sets]
-            sketches = np.concatenate([_sketch(s) for s in sets]) if sets else np.empty(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(name, pa.int64()),
-                    pa.ListArray.from_arrays(np.arange(0, len(sketches) + 1, SKETCH, dtype=np.int32), sketches),
-                ],
-                ["id", "size", "name", "sketch"],
-            )
+            sketches = [_sketch(s) for s in sets]
+            short = np.array([_fold(s, 4) for s in sketches], np.int64).reshape(-1, 4)
+            columns = {
+                "id": batch.column(0),
+                "size": pa.array([len(s) for s in sets], pa.int64()),
+                "name": pa.array([int(mix(s + np.uint64(5)).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
+                **{f"s{i}": pa.array(short[:, i]) for i in range(4)},
+                "sketch": pa.array([s.tobytes() for s in sketches], pa.binary()),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
@@ -108,7 +117,7 @@ def _keys(words: int, percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, bands, keys = [], [], []
+            ids, sizes, bands, keys = [], [], [], []
             for doc, shingles in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), words)):
                 if not len(shingles):
                     continue
@@ -117,31 +126,43 @@ def _keys(words: int, percent: int):
                     found = segment_keys(shingles, b, percent)
                     keys.append(found)
                     ids.append(np.full(len(found), doc, np.int64))
+                    sizes.append(np.full(len(found), len(shingles), np.int64))
                     bands.append(np.full(len(found), b, np.int32))
             if keys:
-                yield pa.RecordBatch.from_arrays([np.concatenate(x) for x in (keys, ids, bands)], ["key", "id", "band"])
+                yield pa.RecordBatch.from_arrays([np.concatenate(x) for x in (keys, ids, sizes, bands)], ["key", "id", "size", "band"])
 
     return run
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """False only where the sizes or the folded sketches of two sets rule a link out."""
-    most = (F.col(f"{a}.size") + F.col(f"{b}.size")) * (100 - percent)
-    sizes = 100 * F.least(f"{a}.size", f"{b}.size") >= percent * F.greatest(f"{a}.size", f"{b}.size")
+def _sizes_allow(a: str, b: str, percent: int) -> Column:
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+
+def _bits_allow(a: str, b: str, a_size: str, b_size: str, percent: int) -> Column:
+    """False where folded sketches differ in more bits than linked sets can."""
     bits = sum(F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(4))
-    return sizes & ((100 + percent) * bits <= most)
+    return (100 + percent) * bits <= (100 - percent) * (F.col(a_size) + F.col(b_size))
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough: by whole sketches, then by the sets themselves."""
-    left = profiles.select(F.col("id").alias("a"), F.col("size").alias("a_size"), F.col("sketch").alias("a_sketch"))
-    right = profiles.select(F.col("id").alias("b"), F.col("size").alias("b_size"), F.col("sketch").alias("b_sketch"))
-    apart = F.aggregate(
-        F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x
-    )
-    likely = cut(
-        pairs.join(left, "a").join(right, "b").where((100 + percent) * apart <= (100 - percent) * (F.col("a_size") + F.col("b_size"))).select("a", "b").distinct()
-    )
+    folded = profiles.select("id", "size", F.struct("s0", "s1", "s2", "s3").alias("bits"))
+    side = lambda frame, name: frame.select(*(F.col(c).alias(f"{name}_{c}" if c != "id" else name) for c in frame.columns))
+    first = pairs.join(side(folded, "a"), "a").join(side(folded, "b"), "b").where(_bits_allow("a_bits", "b_bits", "a_size", "b_size", percent))
+
+    def compare_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for sizes, x, y in zip(batch.column(2).to_pylist(), batch.column(3), batch.column(4)):
+                x, y = (np.frombuffer(v.as_buffer(), np.int64) for v in (x, y))
+                n = min(len(x), len(y))
+                apart = int(np.bitwise_count((_fold(x, n) ^ _fold(y, n)).view(np.uint64)).sum())
+                keep.append((100 + percent) * apart <= (100 - percent) * sizes)
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    whole = profiles.select("id", "sketch")
+    second = first.select("a", "b", (F.col("a_size") + F.col("b_size")).alias("sizes")).join(side(whole, "a"), "a").join(side(whole, "b"), "b")
+    likely = cut(second.select("a", "b", "sizes", "a_sketch", "b_sketch").mapInArrow(compare_sketches, "a long, b long").distinct())
     wanted = small(cut(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()), SHORT_LIST)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,8 +200,8 @@ def similar_groups(
     2. Sets meet under shared keys. Each band has segments to spare. A set drops its costly
        keys if they are no more than those, since one of the others must then match; sets
        that consist mostly of common passages keep them all.
-    3. Under each key, sets are compared with the key's smallest, largest and next set,
-       which joins large groups of copies without forming all their pairs.
+    3. Under each key, sets are compared with that of the smallest id only, which joins large
+       groups of near copies without forming all their pairs.
     4. Where a key still holds sets of several components, those are compared across them.
 
     NULL or empty text has no shingles, links with nothing and stands alone. A NULL id is
@@ -189,57 +210,45 @@ def similar_groups(
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("text"))
     known = rows.where("id IS NOT NULL")
-    all_profiles = cut(rows.mapInArrow(_profiles(words), "id long, size long, name long, sketch array<long>"))
+    all_profiles = cut(rows.mapInArrow(_profiles(words), "id long, size long, name long, s0 long, s1 long, s2 long, s3 long, sketch binary"))
     alike = Window.partitionBy("size", "name")
     classes = cut(
-        all_profiles.where("id IS NOT NULL AND size > 0").withColumn("first", F.min("id").over(alike)).select("id", "size", "first", "sketch")
+        all_profiles.where("id IS NOT NULL AND size > 0").withColumn("first", F.min("id").over(alike)).drop("name")
     )
-    firsts = classes.where("id = first").dropDuplicates(["id", "size"]).select("id", "size", "sketch")
-    folded = [
-        F.col("sketch")[i].bitwiseXOR(F.col("sketch")[i + 4]).bitwiseXOR(F.col("sketch")[i + 8]).bitwiseXOR(F.col("sketch")[i + 12])
-        for i in range(4)
-    ]
-    sets = firsts.select(F.col("id").alias("doc"), F.struct("id", "size", *(f.alias(f"s{i}") for i, f in enumerate(folded))).alias("set"))
+    firsts = classes.where("id = first").dropDuplicates(["id", "size"]).drop("first")
+    copies = small(cut(classes.where("id <> first").select("id").distinct()), SHORT_LIST)
+    single = known.join(copies, "id", "left_anti")
 
     by_key = Window.partitionBy("key")
-    shared = (
-        known.mapInArrow(_keys(words, percent), "key long, id long, band int")
-        .withColumn("n", F.count("*").over(by_key))
-        .where("n > 1")
-        .drop("n")
-    )
-    met = stored(shared.join(sets, shared["id"] == sets["doc"]).select("key", "band", "set").withColumn("n", F.count("*").over(by_key)).where("n > 1"))
-    costs = met.where(F.col("n") > COSTLY).groupBy(F.col("set.id").alias("id"), "band").agg(F.count("*").alias("costly"))
+    keys = single.mapInArrow(_keys(words, percent), "key long, id long, size long, band int")
+    met = stored(keys.withColumn("n", F.count("*").over(by_key)).where("n > 1"))
+    costs = met.where(F.col("n") > COSTLY).groupBy("id", "band").agg(F.count("*").alias("costly"))
     bands = [allocation(b, percent) for b in range(band_of(1 << 31))]
     spare = F.array(*(F.lit(s // w) for _, w, s in bands))
-    frugal = costs.where(F.col("costly") <= F.element_at(spare, F.col("band") + 1)).select("id", "band", F.lit(True).alias("drops"))
-    dear = met.where(F.col("n") > COSTLY)
-    dear = dear.join(frugal, (F.col("set.id") == frugal["id"]) & (dear["band"] == frugal["band"]), "left_anti")
-    kept = stored(met.where(F.col("n") <= COSTLY).select("key", "set").union(dear.select("key", "set")))
+    frugal = costs.where(F.col("costly") <= F.element_at(spare, F.col("band") + 1)).select("id", "band")
+    dear = met.where(F.col("n") > COSTLY).join(frugal, ["id", "band"], "left_anti")
+    kept = stored(met.where(F.col("n") <= COSTLY).select("key", "id", "size").union(dear.select("key", "id", "size")))
 
-    in_turn = by_key.orderBy("set.id")
-    partners = F.array(F.min("set").over(by_key), F.max("set").over(by_key), F.lag("set").over(in_turn))
     stars = (
-        kept.withColumn("others", F.array_distinct(partners))
-        .withColumn("other", F.explode("others"))
-        .where(F.col("set.id") != F.col("other.id"))
-        .where(_may_link("set", "other", percent))
-        .select(F.least("set.id", "other.id").alias("a"), F.greatest("set.id", "other.id").alias("b"))
+        kept.withColumn("other", F.min(F.struct("id", "size")).over(by_key))
+        .where("id <> other.id")
+        .where(_sizes_allow("size", "other.size", percent))
+        .select(F.col("other.id").alias("a"), F.col("id").alias("b"))
         .distinct()
     )
     links = cut(_linked(stars, known, firsts, words, percent))
     joined = cut(components(links))
 
-    labelled = kept.join(joined, kept["set.id"] == joined["node"], "left").select(
-        "key", "set", F.coalesce("component", "set.id").alias("part")
-    )
-    mixed = stored(
-        labelled.withColumn("low", F.min("part").over(by_key)).withColumn("high", F.max("part").over(by_key)).where("low < high").select("key", "set", "part")
-    )
-    x, y = mixed.alias("x"), mixed.alias("y")
+    part = F.coalesce("component", "id")
+    labelled = kept.join(joined, kept["id"] == joined["node"], "left").select("key", "id", "size", part.alias("part"))
+    mixed = labelled.withColumn("low", F.min("part").over(by_key)).withColumn("high", F.max("part").over(by_key)).where("low < high")
+    mixed = stored(mixed.select("key", "id", "size", "part").join(firsts.select("id", F.struct("s0", "s1", "s2", "s3").alias("bits")), "id"))
+    x, y = (mixed.select("key", F.struct("id", "size", "part", "bits").alias(name)) for name in "xy")
+    near = _sizes_allow("x.size", "y.size", percent) & _bits_allow("x.bits", "y.bits", "x.size", "y.size", percent)
     across = (
-        x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.part") != F.col("y.part")) & (F.col("x.set.id") < F.col("y.set.id")) & _may_link("x.set", "y.set", percent))
-        .select(F.col("x.set.id").alias("a"), F.col("y.set.id").alias("b"))
+        x.join(y, "key")
+        .where((F.col("x.part") != F.col("y.part")) & (F.col("x.id") < F.col("y.id")) & near)
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
         .distinct()
     )
     same = classes.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
