@@ -123,7 +123,7 @@ class MonthlyFact:
 
     def read(self, step: int | None = None) -> DataFrame | None:
         """The whole fact as of the last committed step (or before ``step``)."""
-        m = self._manifest(10**12 if step is None else step)
+        m = self._manifest(2**62 if step is None else step)
         if m is None:
             return None
         # The manifest has one row per month: a bounded list of paths for the driver.
@@ -136,6 +136,7 @@ class MonthlyFact:
         """Replace the rows of ``touched_orders`` in the months they touch."""
         manifest = self._manifest(step)
         new_months = rebuilt.select("order_month").distinct()
+        months = new_months
         if manifest is None:
             content = rebuilt
         else:
@@ -150,7 +151,8 @@ class MonthlyFact:
                    .select("order_month").distinct())
         entries = written.withColumn("version", F.lit(step))
         if manifest is not None:
-            entries = manifest.join(written, "order_month", "left_anti").unionByName(entries)
+            # A month that lost its last order was not written; it leaves the manifest.
+            entries = manifest.join(months, "order_month", "left_anti").unionByName(entries)
         S.write_version(entries, self.manifest, step)
 
 
