@@ -76,16 +76,15 @@ def _counts_against_host(m: Column, rules: Rules) -> Column:
     )
 
 
-def rejected_hosts(measured: DataFrame, host_col: str, rules: Rules) -> DataFrame:
-    """(host, rate) of the hosts whose documents fail too often; ``measured`` has the struct ``_m``.
+def rejected_hosts(judged: DataFrame, rules: Rules) -> DataFrame:
+    """(host, rate) of the hosts whose documents fail too often, from one (host, fails) per document.
 
     A host's rate is drawn towards the rate of all hosts, by a beta prior fitted to the
     spread between hosts beyond what chance explains. A host with few documents thus needs
     more than a few failures. Documents without a host form one of their own.
     """
-    hosts = measured.groupBy(F.col(host_col).alias("host")).agg(
-        F.count("*").alias("n"), F.count_if(_counts_against_host(F.col("_m"), rules)).alias("failed")
-    )
+    # Read twice below; without the cut, every text would be measured twice.
+    hosts = cut(judged.groupBy("host").agg(F.count("*").alias("n"), F.count_if("fails").alias("failed")))
     rate = F.col("failed") / F.col("n")
     k, n, mean, spread, chance = hosts.agg(
         F.count("*"), F.sum("n"), F.sum("failed") / F.sum("n"), F.var_pop(rate), F.avg(1 / F.col("n"))
@@ -105,7 +104,8 @@ def judge(docs: DataFrame, rules: Rules = Rules(), id_col: str = "doc_id", text_
     NULL text has no words and fails. Repeated rows are judged, and count, each time.
     """
     measured = cut(docs.select(F.col(id_col).alias("_id"), F.col(host_col).alias("_host"), measures(whole_text(text_col)).alias("_m")))
-    hosts = small(cut(rejected_hosts(measured, "_host", rules)))
+    judged = measured.select(F.col("_host").alias("host"), _counts_against_host(F.col("_m"), rules).alias("fails"))
+    hosts = small(cut(rejected_hosts(judged, rules)))
     counts = [F.col(f"_m.{c}").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     failed = _fails(F.col("_m"), rules)
     return measured.join(hosts, F.col("_host").eqNullSafe(F.col("host")), "left").select(
@@ -115,9 +115,11 @@ def judge(docs: DataFrame, rules: Rules = Rules(), id_col: str = "doc_id", text_
 
 def keep_good(docs: DataFrame, rules: Rules = Rules(), text_col: str = "text", host_col: str = "source") -> DataFrame:
     """The rows of ``docs`` that pass, unchanged. Texts are measured again instead of being shuffled."""
-    measured = docs.withColumn("_m", measures(whole_text(text_col)))
-    hosts = small(cut(rejected_hosts(measured.select(host_col, "_m"), host_col, rules)))
-    return measured.where(~_fails(F.col("_m"), rules)).drop("_m").join(hosts, docs[host_col].eqNullSafe(hosts["host"]), "left_anti")
+    # Each pass takes all it needs from one expression: a column of measures would be computed
+    # again for every condition that a filter has on it.
+    verdict = lambda of: let(measures(whole_text(text_col)), lambda m: of(m, rules))
+    hosts = small(cut(rejected_hosts(docs.select(F.col(host_col).alias("host"), verdict(_counts_against_host).alias("fails")), rules)))
+    return docs.where(~verdict(_fails)).join(hosts, docs[host_col].eqNullSafe(hosts["host"]), "left_anti")
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
