@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 from statistics import NormalDist
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,30 +22,62 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 ALPHABETS = (
     ("0123456789abcdef", re.compile(r"[0-9a-f]+")),
     ("0123456789ABCDEF", re.compile(r"[0-9A-F]+")),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", re.compile(r"[A-Z]+")),
+    ("abcdefghijklmnopqrstuvwxyz", re.compile(r"[a-z]+")),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", re.compile(r"[A-Za-z]+")),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", re.compile(r"[A-Z0-9]+")),
     ("abcdefghijklmnopqrstuvwxyz0123456789", re.compile(r"[a-z0-9]+")),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", re.compile(r"[A-Za-z0-9+/]+")),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_", re.compile(r"[A-Za-z0-9_-]+")),
 )
-FINE = 1000  # steps in which p-values are told apart
+FINE, DECADES = 1000, 10  # steps in which p-values are told apart, by their logarithm, and the powers of ten they span
 FALSE_SHARE = 0.05
+SIGNS = 28  # letters in either case, digits, all else
+SIGN = np.full(256, SIGNS - 1)
+SIGN[48:58] = SIGNS - 2
+SIGN[65:91] = SIGN[97:123] = np.arange(26)
 
 
 def _tail(z: float) -> float:
     return 1 - NormalDist().cdf(z)
 
 
-def randomness(candidate: str) -> float | None:
+class Writing:
+    """How letters follow each other in ordinary text, from the counts of neighbouring signs."""
+
+    def __init__(self, counts: np.ndarray):
+        self.follows = np.log((counts + 1) / (counts + 1).sum(axis=1, keepdims=True))
+        self.drawn: dict[str, tuple] = {}
+
+    def _drawn(self, alphabet: str) -> tuple:
+        """The weights of an alphabet's sign pairs for writing against chance, and their moments under chance."""
+        if alphabet not in self.drawn:
+            share = np.bincount(SIGN[list(alphabet.encode())], minlength=SIGNS) / len(alphabet)
+            weights = self.follows - np.log(np.where(share > 0, share, 1))
+            mean = share @ weights @ share
+            apart = weights - mean
+            self.drawn[alphabet] = weights, mean, share @ apart**2 @ share, share @ ((share @ apart) * (apart @ share))
+        return self.drawn[alphabet]
+
+    def chance(self, body: str, alphabet: str) -> float:
+        """The chance that random characters of the alphabet would look as much like writing."""
+        weights, mean, own, shared = self._drawn(alphabet)
+        at, n = SIGN[list(body.encode())], len(body) - 1
+        spread = math.sqrt(max(n * own + 2 * (n - 1) * shared, 1e-9))
+        return _tail((weights[at[:-1], at[1:]].sum() - n * mean) / spread)
+
+
+def randomness(candidate: str, writing: Writing | None = None) -> float | None:
     """The chance that a random string of the encoding it seems to have would look less random than this.
 
     Three tests: chi-squared for even use of the alphabet, the number of runs above and below
-    its middle, and the correlation of neighbours. Their p-values are joined by Fisher's
-    method. None for strings that are no such encoding: it takes letters and digits.
+    its middle, and the correlation of neighbours; with ``writing`` a fourth, whether letters
+    follow each other as in words. Their p-values are joined by Fisher's method. None for
+    strings that are no such encoding, and for plain numbers.
     """
     body = candidate.rstrip("=")
-    digits = sum(c.isdigit() for c in body)
     alphabet = next((a for a, form in ALPHABETS if form.fullmatch(body)), None)
-    if alphabet is None or digits < 2 or digits == len(body):
+    if alphabet is None or body.isdigit():
         return None
     at, n, k = [alphabet.index(c) for c in body], len(body), len(alphabet)
     chi = sum(at.count(i) ** 2 for i in set(at)) * k / n - n
@@ -61,11 +94,16 @@ def randomness(candidate: str) -> float | None:
     mean = sum(at) / n
     power = sum((i - mean) ** 2 for i in at)
     serial = 2 * _tail(abs(sum((a - mean) * (b - mean) for a, b in zip(at, at[1:])) / power) * math.sqrt(n)) if power else 0.0
-    x = -sum(math.log(max(p, 1e-12)) for p in (even, runs, serial))
-    return math.exp(-x) * (1 + x + x * x / 2)
+    chances = [even, runs, serial] + ([writing.chance(body, alphabet)] if writing else [])
+    x = -sum(math.log(max(p, 1e-12)) for p in chances)
+    return math.exp(-x) * sum(x**i / math.factorial(i) for i in range(len(chances)))
+
 
+def _step(p: float) -> int:
+    return min(max(int(FINE * (1 + math.log10(max(p, 1e-300)) / DECADES)), 0), FINE - 1)
 
-def find(text: str) -> tuple[list[dict], list[dict]]:
+
+def find(text: str, writing: Writing | None = None) -> tuple[list[dict], list[dict]]:
     """Spans of known forms, and candidates outside them with their p-values in steps."""
     known = []
     lowered = text.lower()
@@ -79,9 +117,9 @@ def find(text: str) -> tuple[list[dict], list[dict]]:
         while at < len(known) and known[at][0] < m.end():
             covered = max(covered, known[at][2])
             at += 1
-        p = None if covered > m.start() else randomness(m[0])
+        p = None if covered > m.start() else randomness(m[0], writing)
         if p is not None:
-            others.append({"start": m.start(), "end": m.end(), "length": min((m.end() - m.start()).bit_length(), 10), "step": min(int(p * FINE), FINE - 1)})
+            others.append({"start": m.start(), "end": m.end(), "length": min((m.end() - m.start()).bit_length(), 10), "step": _step(p)})
     return [{"start": s, "kind": k, "end": e} for s, k, e in known], others
 
 
@@ -89,12 +127,32 @@ KNOWN = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end",
 OTHERS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("length", pa.int32()), ("step", pa.int32())]))
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(SIGNS * SIGNS, np.int64)
     for batch in batches:
-        found = [find(t) for t in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([k for k, _ in found], KNOWN), pa.array([o for _, o in found], OTHERS)], ["id", "known", "others"]
-        )
+        for text in batch.column(0):
+            at = SIGN[np.frombuffer(text.as_buffer(), np.uint8)]
+            counts += np.bincount(at[:-1] * SIGNS + at[1:], minlength=SIGNS * SIGNS)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(SIGNS * SIGNS)), pa.array(counts)], ["pair", "n"])
+
+
+def writing_of(docs: DataFrame, text_col: str = "text") -> Writing:
+    """How letters follow each other in all texts, whatever their languages."""
+    counts = np.zeros(SIGNS * SIGNS)
+    for r in docs.select(whole_text(text_col)).mapInArrow(_neighbours, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        counts[r["pair"]] = r["n"]
+    return Writing(counts.reshape(SIGNS, SIGNS))
+
+
+def _scan(writing: Writing):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [find(t, writing) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([k for k, _ in found], KNOWN), pa.array([o for _, o in found], OTHERS)], ["id", "known", "others"]
+            )
+
+    return run
 
 
 def least_steps(scanned: DataFrame) -> dict[int, int]:
@@ -114,7 +172,7 @@ def least_steps(scanned: DataFrame) -> dict[int, int]:
         total, below, limits[length] = sum(steps), 0, 0
         for step, n in enumerate(steps):
             below += n
-            if (step + 1) / FINE <= FALSE_SHARE * below / total:
+            if 10 ** (DECADES * ((step + 1) / FINE - 1)) <= FALSE_SHARE * below / total:
                 limits[length] = step + 1
     return limits
 
@@ -126,7 +184,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     strings (2). ``found`` also has strings of 20 characters or more elsewhere that pass for
     random (3). NULL text is empty and has none; repeated rows are scanned each time.
     """
-    scanned = cut(docs.select(F.col(id_col).cast("long"), whole_text(text_col)).mapInArrow(_scan, "id long, known array<struct<start: long, kind: int, end: long>>, others array<struct<start: long, end: long, length: int, step: int>>"))
+    scanned = cut(docs.select(F.col(id_col).cast("long"), whole_text(text_col)).mapInArrow(_scan(writing_of(docs, text_col)), "id long, known array<struct<start: long, kind: int, end: long>>, others array<struct<start: long, end: long, length: int, step: int>>"))
     limits = least_steps(scanned)
     table = F.array(*(F.lit(limits.get(i, 0)) for i in range(11)))
     random = F.transform(
