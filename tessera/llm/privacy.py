@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import BLANK, cut, let, read, small, whole_text, words_of
+from .common import BLANK, SHORT_LIST, cut, let, read, small, whole_text, words_of
 
 KINDS = ("email", "ip", "card", "phone", "term")
 LOCAL = "A-Za-z0-9._%+-"
@@ -18,7 +18,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 NEEDS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
-SUPPORT = 3  # different lines in which a term must stand with an entity
+PRIOR = 1.0  # further lines of its own that a term needs to weigh as much as the rate of all terms
 DISCLOSED = 0.9  # share of an entity's information content that a term may not give away
 
 
@@ -95,32 +95,37 @@ def personal_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*(_spans(text, kind) for kind in KINDS[:4])))
 
 
-def disclosing_terms(found: DataFrame, docs: DataFrame, support: int = SUPPORT, disclosed: float = DISCLOSED) -> DataFrame:
+def disclosing_terms(found: DataFrame, docs: DataFrame, prior: float = PRIOR, disclosed: float = DISCLOSED) -> DataFrame:
     """(term, share): words that give away a personal value, from ``found`` (text, base) and all ``docs`` (text).
 
     Within a corpus of ``N`` lines, a value on ``n`` of them has an information content of
-    ``log(N / n)``. A term tells as much of it as their pointwise mutual information. Terms
-    are counted over the lines of all documents; those that merely stand in copies of one
-    line have too little support.
+    ``log(N / n)``. A term tells as much of it as their pointwise mutual information, which
+    follows from the rate at which the term's lines have the value. One line shows no rate, and
+    copies of it add nothing, so each term's own rate is trusted as far as it has further,
+    different lines with the value; for the rest, the rate of all terms and values stands in.
     """
-    lines = found.where(F.size("base") > 0).select(F.explode(F.split("text", "\n")).alias("line"), F.transform("base", lambda s: s["value"]).alias("values"))
+    values = F.array_distinct(F.transform("base", lambda s: s["value"]))
+    lines = found.where(F.size("base") > 0).select(F.explode(F.split("text", "\n")).alias("line"), values.alias("values"))
     marked = lines.withColumn("value", F.explode("values")).where(F.contains("line", "value")).select("line", "value")
     together = (
         marked.withColumn("term", F.explode(F.array_distinct(words_of(F.replace("line", "value", F.lit(" "))))))
         .groupBy("value", "term")
         .agg(F.count_distinct(F.xxhash64("line")).alias("lines"), F.count("*").alias("both"))
-        .where(F.col("lines") >= support)
     )
-    pairs = cut(together.join(marked.groupBy("value").agg(F.count("*").alias("n_value")), "value"))
-    terms = small(cut(pairs.select("term").distinct()))
     everywhere = docs.select(F.explode(F.split("text", "\n")).alias("line"))
     total = F.lit(max(docs.select(F.size(F.split("text", "\n")).alias("n")).agg(F.sum("n")).first()[0] or 1, 2))
-    counted = everywhere.select(F.explode(F.array_distinct(words_of(F.col("line")))).alias("term")).join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
-    told = F.log(F.col("both") * total / (F.col("n_value") * F.col("n_term"))) / F.log(total / F.col("n_value"))
-    return pairs.join(counted, "term").groupBy("term").agg(F.max(told).alias("share")).where(F.col("share") >= disclosed)
-
-
-def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", support: int = SUPPORT, disclosed: float = DISCLOSED) -> DataFrame:
+    counted = everywhere.select(F.explode(F.array_distinct(words_of(F.col("line")))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    # Words that touch a value, as in <value>, stand alone only once it is cut out.
+    n_term = F.greatest(F.coalesce("n_term", F.lit(0)), "both")
+    pairs = together.join(marked.groupBy("value").agg(F.count("*").alias("n_value")), "value").join(counted, "term", "left")
+    pairs = cut(pairs.select("term", "lines", "both", "n_value", n_term.alias("n_term")))
+    pooled = F.lit(pairs.agg(F.sum("both") / F.sum("n_term")).first()[0] or 0.0)
+    rate = ((F.col("lines") - 1) * F.col("both") / F.col("n_term") + prior * pooled) / (F.col("lines") - 1 + prior)
+    told = F.log(rate * total / F.col("n_value")) / F.log(total / F.col("n_value"))
+    return pairs.groupBy("term").agg(F.max(told).alias("share")).where(F.col("share") >= disclosed)
+
+
+def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prior: float = PRIOR, disclosed: float = DISCLOSED) -> DataFrame:
     """(id, base, spans, sanitised) per row: personal data, also with the terms that disclose it, and the text without.
 
     Spans are (start, kind, end, value) with ``kind`` an index into ``KINDS``. In the sanitised
@@ -130,7 +135,7 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", su
     """
     rows = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     found = cut(rows.select("text", personal_spans(F.col("text")).alias("base")).where(F.size("base") > 0))
-    listed = small(cut(disclosing_terms(found, rows, support, disclosed).select("term")))
+    listed = small(cut(disclosing_terms(found, rows, prior, disclosed).select("term")), SHORT_LIST // 2)
     named = rows.withColumn("name", F.xxhash64("text"))
     words = named.select("id", "name", F.explode(F.array_distinct(words_of(F.col("text")))).alias("term"))
     touched = words.join(listed, "term", "left_semi").groupBy("id", "name").agg(F.collect_set("term").alias("terms"))
