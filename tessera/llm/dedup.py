@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import SHORT_LIST, cut, read, small, whole_text
@@ -126,6 +126,10 @@ def _owned(best):
     return run
 
 
+def _text_sha256(text: Column) -> Column:
+    return F.sha2(F.translate(text, UPPER, LOWER), 256)
+
+
 def exact_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest", held_bytes: int = 1 << 26
 ) -> DataFrame:
@@ -148,7 +152,7 @@ def exact_groups(
         texts.repartition("length", "content").sortWithinPartitions("length", "content").mapInArrow(_owned(best), OWNERS)
     )
     named = rows.select(
-        "id", F.octet_length("text").cast("long").alias("length"), F.sha2(F.translate("text", UPPER, LOWER), 256).alias("text_sha256")
+        "id", F.octet_length("text").cast("long").alias("length"), _text_sha256(F.col("text")).alias("text_sha256")
     )
     return named.join(owners, ["length", "text_sha256"]).select(
         F.col("id").alias(id_col),
@@ -160,14 +164,20 @@ def exact_groups(
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
-    """The rows of ``docs`` that own their text, unchanged; of repeated rows, one."""
-    groups = cut(exact_groups(docs, id_col, text_col, keep).select(F.col(id_col).alias("_id"), "kept"))
-    owners = groups.where("kept").groupBy("_id").agg(F.count("*").alias("n"))
-    copies = small(cut(groups.where("NOT kept").select("_id").distinct()), SHORT_LIST)
-    repeated = small(cut(owners.where("n > 1").select("_id")), SHORT_LIST)
-    same = docs[id_col].eqNullSafe(F.col("_id"))
-    once = docs.join(copies, same, "left_anti").join(repeated, same, "left_anti")
-    return once.union(docs.join(repeated, same, "left_semi").dropDuplicates([id_col, text_col]))
+    """The rows of ``docs`` that own their text, unchanged; of repeated rows, one.
+
+    Rows are told apart by id and text: where an id is NULL or stands with several texts,
+    each of its texts is judged on its own.
+    """
+    groups = exact_groups(docs, id_col, text_col, keep)
+    groups = cut(groups.select(F.col(id_col).alias("_id"), F.xxhash64("text_sha256").alias("_content"), "kept"))
+    owners = groups.where("kept").groupBy("_id", "_content").agg(F.count("*").alias("n"))
+    copies = small(cut(groups.where("NOT kept").select("_id", "_content").distinct()), SHORT_LIST // 2)
+    repeated = small(cut(owners.where("n > 1").select("_id", "_content")), SHORT_LIST // 2)
+    named = docs.withColumn("_name", F.xxhash64(_text_sha256(whole_text(text_col))))
+    same = named[id_col].eqNullSafe(F.col("_id")) & (F.col("_name") == F.col("_content"))
+    once = named.join(copies, same, "left_anti").join(repeated, same, "left_anti")
+    return once.union(named.join(repeated, same, "left_semi").dropDuplicates([id_col, "_name"])).drop("_name")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -106,6 +106,7 @@ def _profiles(words: int):
                 "name": pa.array([int(mix(s + np.uint64(5)).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
                 **{f"s{i}": pa.array(short[:, i]) for i in range(4)},
                 "sketch": pa.array([s.tobytes() for s in sketches], pa.binary()),
+                "content": batch.column(2),
             }
             yield pa.RecordBatch.from_pydict(columns)
 
@@ -209,15 +210,16 @@ def similar_groups(
     differ, it has the links of each.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("text"))
+    rows = rows.withColumn("content", F.xxhash64("text"))
     known = rows.where("id IS NOT NULL")
-    all_profiles = cut(rows.mapInArrow(_profiles(words), "id long, size long, name long, s0 long, s1 long, s2 long, s3 long, sketch binary"))
+    all_profiles = cut(rows.mapInArrow(_profiles(words), "id long, size long, name long, s0 long, s1 long, s2 long, s3 long, sketch binary, content long"))
     alike = Window.partitionBy("size", "name")
     classes = cut(
-        all_profiles.where("id IS NOT NULL AND size > 0").withColumn("first", F.min("id").over(alike)).drop("name")
+        all_profiles.where("id IS NOT NULL AND size > 0").withColumn("first", F.min("id").over(alike))
     )
-    firsts = classes.where("id = first").dropDuplicates(["id", "size"]).drop("first")
-    copies = small(cut(classes.where("id <> first").select("id").distinct()), SHORT_LIST)
-    single = known.join(copies, "id", "left_anti")
+    firsts = classes.where("id = first").dropDuplicates(["id", "size", "name"]).drop("first", "name", "content")
+    copies = small(cut(classes.where("id <> first").select("id", "content").distinct()), SHORT_LIST // 2)
+    single = known.join(copies, ["id", "content"], "left_anti").select("id", "text")
 
     by_key = Window.partitionBy("key")
     keys = single.mapInArrow(_keys(words, percent), "key long, id long, size long, band int")
@@ -260,10 +262,24 @@ def similar_groups(
 
 
 def keep_one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that are near duplicates of one with a smaller id."""
-    groups = similar_groups(docs, words, percent, id_col, text_col)
-    others = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_id")).distinct()
-    return docs.join(small(cut(others), SHORT_LIST), docs[id_col] == F.col("_id"), "left_anti")
+    """``docs`` without the rows that are near duplicates of one with a smaller id.
+
+    Where an id stands with several texts, each text is a document of its own, named by a
+    hash. Rows with a NULL id all stay.
+    """
+    content = F.xxhash64(whole_text(text_col))
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("_id"), content.alias("_content"))
+    shared = texts.groupBy("_id").agg(F.min("_content").alias("low"), F.max("_content").alias("high")).where("low <> high")
+    shared = small(cut(shared.select("_id")), SHORT_LIST)
+    node = F.when(F.col("_id").isNull(), F.col(id_col).cast("long")).otherwise(F.xxhash64("_id", content))
+    named = docs.join(shared, F.col(id_col).cast("long") == F.col("_id"), "left").withColumn("_node", node)
+    groups = cut(similar_groups(named, words, percent, "_node", text_col).select("_node", "component_id").where("_node IS NOT NULL").distinct())
+    hashed = cut(named.where("_id IS NOT NULL").select("_node", "_id").distinct())
+    member = F.struct(F.coalesce("_id", "_node").alias("id"), "_node")
+    members = groups.join(small(hashed, SHORT_LIST // 2), "_node", "left").select("_node", "component_id", member.alias("member"))
+    first = members.groupBy("component_id").agg(F.min("member").alias("first"), F.count("*").alias("n")).where("n > 1")
+    others = members.join(first, "component_id").where("member <> first").select("_node")
+    return named.join(small(cut(others), SHORT_LIST), "_node", "left_anti").select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
