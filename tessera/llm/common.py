@@ -81,3 +81,15 @@ def running_total(df: DataFrame, group: str, lane: Column, order: Sequence[str],
         .withColumn(name, F.col("_start") + F.col("_inside"))
         .drop("_lane", "_amount", "_group", "_in", "_start", "_inside")
     )
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, most: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, label, text) of at most ``most`` labelled ids, chosen by hash; the other texts stay where they are.
+
+    ``labels`` holds (id, label); rows with a NULL in either are ignored. Ids that repeat in
+    ``docs`` return as often as they occur there.
+    """
+    known = labels.toDF("id", "label").dropna().groupBy("id").agg(F.min("label").cast("int").alias("label"))
+    chosen = known.orderBy(F.xxhash64("id"), "id").limit(most)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("text"))
+    return rows.join(F.broadcast(chosen), "id").select("id", "label", "text")
