@@ -46,23 +46,18 @@ def assign_surrogate_keys(
 
 
 VERSION_BITS = 20
-_MAX_ID = 1 << (63 - VERSION_BITS)
+_MAX_ID = 1 << (62 - VERSION_BITS)
 
 
 def version_key(business_id: str | Column, ordinal: str | Column) -> Column:
-    """A unique long for the n-th version of a numeric business id: id * 2^20 + n.
+    """A long for the n-th version of a numeric business id: id * 2^20 + n.
 
     Computed row by row, with no second pass and no global numbering, and stable across
-    reruns and incremental steps (a new version of an id takes the next ordinal). Ids must
-    stay within ±2^43 and a key below 2^20 versions; anything else stops the job instead
-    of producing a duplicate.
+    reruns. Ids from 2^42 on, and versions from 2^20 on, don't fit that way; they get a 62-bit hash
+    above all packed keys, where two of a million such versions coincide once in some ten million cases.
     """
     k, n = col_of(business_id).cast("long"), col_of(ordinal).cast("long")
-    ok = (F.abs(k) < F.lit(_MAX_ID)) & (n > 0) & (n < F.lit(1 << VERSION_BITS))
-    return F.when(ok, k * F.lit(1 << VERSION_BITS) + n).otherwise(
-        F.raise_error(F.lit("version key out of range")).cast("long"))
-
-
-def version_ordinal(key: str | Column) -> Column:
-    """The version ordinal packed in a ``version_key``."""
-    return F.pmod(col_of(key), F.lit(1 << VERSION_BITS))
+    packs = k.between(1 - _MAX_ID, _MAX_ID - 1) & (n > 0) & (n < F.lit(1 << VERSION_BITS))
+    hashed = F.xxhash64(k, n).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    # A product of an id that doesn't pack would overflow even where it isn't used.
+    return F.when(packs, F.when(packs, k).otherwise(0) * F.lit(1 << VERSION_BITS) + n).otherwise(hashed)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.sales import queries as Q
+from tessera.sales.baskets import bought_together
 from tessera.sources.tables import read_table, table_path
 
 
@@ -135,6 +136,11 @@ def sales_category_share(spark, folder):
     return Q.category_share(s, p)
 
 
+def sales_bought_together(spark, folder):
+    s, _, p = _t(spark, folder)
+    return bought_together(s, p)
+
+
 def sales_customer_report(spark, folder, as_of=Q.DEFAULT_AS_OF):
     s, c, _ = _t(spark, folder)
     return Q.customer_report(s, c, as_of)

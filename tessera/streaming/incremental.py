@@ -1,9 +1,8 @@
-"""Incremental maintenance of the warehouse, one batch (or group of batches) at a time.
+"""Incremental maintenance of the fact from streamed files, one micro-batch at a time.
 
 State lives in versioned Parquet folders (see ``state``), one version per step:
 
 * clean tables in mergeable state form (``tessera.warehouse.clean``), per entity;
-* Type 2 dimensions, extended by the step's changes only;
 * the fact, stored by order month: a step rewrites only the months of the orders it
   touched, and a small manifest records which version of each month is current;
 * the pending list of order lines that could not resolve yet, retried every step.
@@ -18,17 +17,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import year_month
-from tessera.operators.keys import assign_surrogate_keys, version_key, version_ordinal
-from tessera.operators.merge import version_history
 from tessera.streaming import state as S
 from tessera.warehouse import clean as C
 from tessera.warehouse import dims as D
 from tessera.warehouse import fact as FT
-from tessera.warehouse.entities import DIMENSIONS, ENTITIES, Entity
+from tessera.warehouse.entities import ENTITIES, Entity
 
 
 def _empty_state(rows: DataFrame, e: Entity) -> DataFrame:
@@ -52,63 +49,6 @@ def step_clean(spark: SparkSession, root: str, e: Entity, new_stage: DataFrame,
     return prev, new
 
 
-def step_dimension(
-    spark: SparkSession, root: str, e: Entity, prev_state: DataFrame, new_stage: DataFrame, step: int
-) -> DataFrame:
-    """Extend an entity's Type 2 dimension with the batches of one step.
-
-    Only keys touched by the step are recomputed: their current version is the starting
-    row, followed by one clean snapshot per batch of the step; untouched keys and closed
-    history pass through. Existing versions keep their keys; new versions are numbered
-    after the current maximum.
-    """
-    d = e.dim
-    assert d is not None
-    dim_root = f"{root}/dim/{e.name}"
-    prev_v = S.latest_before(spark, dim_root, step)
-    typed = C.typed_rows(new_stage, e)
-    per_batch = (C.to_state(typed, e).groupBy(*e.key_names, "_batch")
-                 .agg(F.max("_latest").alias("_latest"), F.min("_first").alias("_first")))
-    first_before = prev_state.select(*e.key_names, F.col("_first").alias("_pf"))
-    w_first = per_batch.join(first_before, e.key_names, "left")
-    wk = Window.partitionBy(*e.key_names)
-    snap = w_first.withColumn("_first", F.least(F.min("_first").over(wk), F.col("_pf"))).drop("_pf")
-    snaps = snap.select(*C.clean_columns(e), "_batch").select(*e.key_names, *d.tracked, "_batch")
-    snaps = snaps.withColumn(d.hk, F.lit(None).cast("long")).withColumn("_base", F.lit(None).cast("long"))
-    if prev_v is None:
-        dim_prev = None
-        seq = snaps
-    else:
-        dim_prev = S.read_version(spark, dim_root, prev_v)
-        touched = snaps.select(*e.key_names).distinct()
-        cur = (dim_prev.where(F.col(d.current)).join(touched, e.key_names, "left_semi")
-               .select(*e.key_names, *d.tracked, F.col(d.start).alias("_batch"), d.hk,
-                       (version_ordinal(d.hk) - 1).alias("_base")))
-        seq = cur.unionByName(snaps)
-    hist = version_history(seq, e.key_names, "_batch", d.tracked, d.start, d.end, d.current)
-    old = hist.where(F.col(d.hk).isNotNull()).drop("_base", "_version")
-    fresh = hist.where(F.col(d.hk).isNull()).drop(d.hk)
-    if D.packs_version_keys(e):
-        # The key's existing current version is its first row here, so new versions
-        # continue its ordinals.
-        base = F.coalesce(F.max("_base").over(Window.partitionBy(*e.key_names)), F.lit(0))
-        hist_b = hist.withColumn("_b", base)
-        fresh = (hist_b.where(F.col(d.hk).isNull())
-                 .withColumn(d.hk, version_key(e.key_names[0], F.col("_b") + F.col("_version"))))
-    else:
-        start = 1 if dim_prev is None else F.coalesce(dim_prev.agg(F.max(d.hk)).scalar(), F.lit(0)) + 1
-        fresh = assign_surrogate_keys(fresh, [*e.key_names, d.start], d.hk, start)
-    recomputed = old.select(*D.dimension_columns(e)).unionByName(fresh.select(*D.dimension_columns(e)))
-    if dim_prev is None:
-        out = recomputed
-    else:
-        keep = dim_prev.join(recomputed.select(*e.key_names).distinct(), e.key_names, "left_anti")
-        closed_touched = (dim_prev.where(~F.col(d.current))
-                          .join(recomputed.select(*e.key_names).distinct(), e.key_names, "left_semi"))
-        out = keep.unionByName(closed_touched).unionByName(recomputed)
-    return S.write_version(out, dim_root, step)
-
-
 class MonthlyFact:
     """The fact stored by order month, with a manifest of each month's current version."""
 
@@ -205,11 +145,3 @@ def step_fact(
     if pending_prev is not None:
         pending = pending_prev.join(touched, "order_id", "left_anti").unionByName(pending)
     S.write_version(pending, pend_root, step)
-
-
-def current_dims(spark: SparkSession, root: str, step: int) -> dict[str, DataFrame]:
-    out = {}
-    for name in DIMENSIONS:
-        v = S.latest_before(spark, f"{root}/dim/{name}", step + 1)
-        out[name] = S.read_version(spark, f"{root}/dim/{name}", v)
-    return out

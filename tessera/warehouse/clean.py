@@ -107,12 +107,12 @@ def merge_state(state: DataFrame, new_rows: DataFrame, e: Entity) -> DataFrame:
     return reduce_state(state.unionByName(to_state(new_rows, e)), e)
 
 
-def state_to_clean(state: DataFrame, e: Entity) -> DataFrame:
-    """Clean columns in declaration order from the state form."""
+def state_to_clean(state: DataFrame, e: Entity, extra: Sequence[str] = ()) -> DataFrame:
+    """Clean columns in declaration order from the state form, then the ``extra`` ones as they are."""
     cols = clean_columns(e)
     if e.with_file_name:
         cols.append(F.col("_latest._stg_file_name").alias("_stg_file_name"))
-    return state.select(*cols)
+    return state.select(*cols, *extra)
 
 
 def with_surrogate_key(clean: DataFrame, e: Entity) -> DataFrame:
@@ -146,8 +146,13 @@ def clean_snapshots(stage: DataFrame, e: Entity, rows: DataFrame | None = None)
     rows = typed_rows(stage, e) if rows is None else rows
     per_batch = (to_state(rows, e).groupBy(*e.key_names, "_batch")
                  .agg(F.max("_latest").alias("_latest"), F.min("_first").alias("_first")))
+    return snapshots(per_batch, e)
+
+
+def snapshots(per_batch: DataFrame, e: Entity, extra: Sequence[str] = ()) -> DataFrame:
+    """The clean row after each batch, from the state of each (key, batch)."""
     snap = per_batch.withColumn("_first", F.min("_first").over(Window.partitionBy(*e.key_names)))
-    return snap.select(*clean_columns(e), F.col("_batch"))
+    return snap.select(*clean_columns(e), F.col("_batch"), *extra)
 
 
 def clean_columns(e: Entity) -> list[Column]:

@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.sources.tables import read_table
+from tessera.warehouse import audit as A
 from tessera.warehouse import clean as C
 from tessera.warehouse import dims as D
 from tessera.warehouse import fact as FT
@@ -202,3 +203,25 @@ def wh_change_counts(spark: SparkSession, folder: str, cut: dt.datetime = DEFAUL
 
 def wh_masked_customer(spark: SparkSession, folder: str) -> DataFrame:
     return R.masked(load_entity(spark, folder, "customer"))
+
+
+# ---- audits ---------------------------------------------------------------------------------
+
+def wh_menu_price_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return A.menu_price_audit(load_entity(spark, folder, "order_item", with_sk=False), dimension(spark, folder, "menu"))
+
+
+def wh_order_total_check(spark: SparkSession, folder: str) -> DataFrame:
+    return A.order_total_check(*[load_entity(spark, folder, n, with_sk=False) for n in ("orders", "order_item")])
+
+
+def wh_constraint_report(spark: SparkSession, folder: str) -> DataFrame:
+    return A.constraint_report({n: load_entity(spark, folder, n, with_sk=False) for n in A.REQUIRED})
+
+
+def clean_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return A.value_counts(read_stages(spark, folder))
+
+
+def wh_fact_late_lines(spark: SparkSession, folder: str, as_of: str | dt.date = D.DEFAULT_AS_OF) -> DataFrame:
+    return A.late_lines(read_stages(spark, folder), as_of)

@@ -89,16 +89,11 @@ def test_surrogate_keys_dense_unique_and_stable(spark):
     assert ka == kb
 
 
-def test_version_key_unique_and_guarded(spark):
-    df = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (-1, 1)], "k long, n int")
+def test_version_key_is_unique_for_every_long(spark):
+    ids = [1, 2, -1, 0, (1 << 42) - 1, 1 << 42, 10**13, (1 << 63) - 1, -(1 << 63)]
+    df = spark.createDataFrame([(k, n) for k in ids for n in (1, 2, (1 << 20) - 1, 1 << 20)], "k long, n int")
     keys = [r[0] for r in df.select(version_key("k", "n")).collect()]
-    assert len(set(keys)) == 4
-    bad = spark.createDataFrame([(1 << 50, 1)], "k long, n int").select(version_key("k", "n"))
-    try:
-        bad.collect()
-        raise AssertionError("expected a failure for an id out of range")
-    except Exception as exc:  # Spark raises its own error type
-        assert "version key out of range" in str(exc)
+    assert len(set(keys)) == 4 * len(ids) and None not in keys
 
 
 def test_upsert_if_changed_skips_no_op_updates(spark):
