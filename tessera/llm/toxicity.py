@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read, whole_text
+from .common import labelled_sample, read, stored, whole_text
 
 WORDS = re.compile(r"[^\W\d_]+")
 # Words per passage. Insults are single words within long ordinary texts; longer passages, or
@@ -96,14 +96,16 @@ class Calibration:
         return 0.99 * np.interp(ratios, self.at, self.chance) + 0.01 * order
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE) -> tuple[ClassModels, Calibration] | None:
-    """Models from (text, label) rows, at most ``sample`` of them, chosen by hash; None unless both labels occur.
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[ClassModels, Calibration] | None:
+    """Models of ``docs`` (id and text) labelled by ``labels`` (id, label); None unless both labels occur.
 
-    Three quarters of the texts are counted, the others calibrate the scores. Repeated texts
-    count once. Words seen once, and pairs seen under 20 times, are left to the lower order.
+    At most ``sample`` labelled documents are used, chosen by hash; only these are fetched, and
+    stored once. Three quarters of their texts are counted, the others calibrate the scores.
+    Repeated texts count once, as toxic if any is labelled so. Words seen once, and pairs seen
+    under 20 times, are left to the lower order.
     """
-    texts = labelled.dropDuplicates(["text"]).withColumn("_h", F.xxhash64("text")).orderBy("_h").limit(sample)
-    texts = texts.select("text", F.col("label").cast("int").alias("label"), (F.pmod("_h", F.lit(4)) > 0).alias("counted"))
+    chosen = labelled_sample(docs, labels, sample).groupBy("text").agg(F.max("label").alias("label"))
+    texts = stored(chosen.select("text", "label", (F.pmod(F.xxhash64("text"), F.lit(4)) > 0).alias("counted")))
     tokens = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: w != "")
     words = texts.where("counted").select("label", tokens.alias("w"))
     count = lambda rows, least: rows.groupBy("label", "k").agg(F.count("*").alias("n")).where(F.col("n") >= least).collect()
@@ -151,5 +153,5 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     third = F.crc32(F.col("doc_id").cast("string")) % 3
     held_out = F.coalesce(third == 1, F.lit(False))
     known = labels.where(~held_out & F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").alias("label"))
-    scored = score_texts(docs, train(docs.select("doc_id", whole_text().alias("text")).join(known, "doc_id")))
+    scored = score_texts(docs, train(docs, known))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
