@@ -24,24 +24,24 @@ from .components import components
 from .shingles import mix, shingle_sets
 
 WORDS, PERCENT = 5, 80
-BAND = 1.25  # sizes within a band differ by up to this factor
-SPARE = 0.15  # share of extra segments, so that as many costly keys can be left out
+SPARE = 0.15  # share of extra segments, so that as many of the most frequent keys can be left out
 COSTLY = 24  # sets under one key from which the key counts as costly
 SKETCH = 1024  # bits of the smallest parity sketch
 
 
 @lru_cache(maxsize=None)
-def band_limits(band: int) -> tuple[int, int]:
-    """Smallest and largest set size of a band."""
+def band_limits(band: int, percent: int) -> tuple[int, int]:
+    """Smallest and largest set size of a band: linked sets lie in the same band or in adjacent ones."""
     low = 1
     for _ in range(band):
-        low = max(low + 1, int(low * BAND))
-    return low, max(low + 1, int(low * BAND)) - 1
+        low = max(low + 1, low * 100 // percent)
+    return low, max(low + 1, low * 100 // percent) - 1
 
 
-def band_of(size: int) -> int:
+@lru_cache(maxsize=1 << 16)
+def band_of(size: int, percent: int) -> int:
     band = 0
-    while band_limits(band)[1] < size:
+    while band_limits(band, percent)[1] < size:
         band += 1
     return band
 
@@ -51,14 +51,14 @@ def allocation(band: int, percent: int) -> tuple[int, int, int]:
     """Segments of a band, the weight of each (differences allowed, plus one), and the weight to spare.
 
     Whole segments cost one key each, segments with one deletion a key per shingle, so the
-    latter serve only where whole ones would hold under three shingles and collide.
+    latter serve only where whole ones would hold under two shingles and collide.
     """
-    low, high = band_limits(band)
+    low, high = band_limits(band, percent)
     needed = 2 * high * (100 - percent) // (100 + percent) + 1
     spare = int(SPARE * needed) + 2
     if needed == 1:
         return 1, 1, 0
-    if low >= 2.5 * (needed + spare):
+    if low >= 2 * (needed + spare):
         return needed + spare, 1, spare
     segments = -(-needed // 2)
     return segments, 2, 2 * segments - needed
@@ -122,8 +122,8 @@ def _keys(words: int, percent: int):
             for doc, shingles in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), words)):
                 if not len(shingles):
                     continue
-                band = band_of(len(shingles))
-                for b in (band, band + 1) if 100 * len(shingles) >= percent * band_limits(band + 1)[0] else (band,):
+                band = band_of(len(shingles), percent)
+                for b in (band, band + 1) if 100 * len(shingles) >= percent * band_limits(band + 1, percent)[0] else (band,):
                     found = segment_keys(shingles, b, percent)
                     keys.append(found)
                     ids.append(np.full(len(found), doc, np.int64))
@@ -198,9 +198,9 @@ def similar_groups(
     exact: no link between different sets is lost that would change a component. In turn:
 
     1. Rows with the same set form a class; only its smallest id goes on.
-    2. Sets meet under shared keys. Each band has segments to spare. A set drops its costly
-       keys if they are no more than those, since one of the others must then match; sets
-       that consist mostly of common passages keep them all.
+    2. Sets meet under shared keys. Linked sets share at least one key more than their band has
+       segments to spare, so each set drops that many of its most frequent keys: the rarest key
+       that two linked sets share is never among them. Common passages thus bring few sets together.
     3. Under each key, sets are compared with that of the smallest id only, which joins large
        groups of near copies without forming all their pairs.
     4. Where a key still holds sets of several components, those are compared across them.
@@ -224,11 +224,9 @@ def similar_groups(
     by_key = Window.partitionBy("key")
     keys = single.mapInArrow(_keys(words, percent), "key long, id long, size long, band int")
     met = stored(keys.withColumn("n", F.count("*").over(by_key)).where("n > 1"))
-    costs = met.where(F.col("n") > COSTLY).groupBy("id", "band").agg(F.count("*").alias("costly"))
-    bands = [allocation(b, percent) for b in range(band_of(1 << 31))]
-    spare = F.array(*(F.lit(s // w) for _, w, s in bands))
-    frugal = costs.where(F.col("costly") <= F.element_at(spare, F.col("band") + 1)).select("id", "band")
-    dear = met.where(F.col("n") > COSTLY).join(frugal, ["id", "band"], "left_anti")
+    spare = F.array(*(F.lit(s // w) for _, w, s in (allocation(b, percent) for b in range(band_of(1 << 31, percent)))))
+    costliest = Window.partitionBy("id", "band").orderBy(F.desc("n"), "key")
+    dear = met.where(F.col("n") > COSTLY).withColumn("place", F.row_number().over(costliest)).where(F.col("place") > F.element_at(spare, F.col("band") + 1))
     kept = stored(met.where(F.col("n") <= COSTLY).select("key", "id", "size").union(dear.select("key", "id", "size")))
 
     stars = (

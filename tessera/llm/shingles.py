@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+SLICE = 1 << 22
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _IS_BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -44,13 +45,26 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(starts, offsets)
 
 
+def _slices(texts: pa.Array) -> list[pa.Array]:
+    """Consecutive parts of ``SLICE`` bytes or little more, or one longer text."""
+    ends = np.cumsum([len(t.as_buffer() or b"") for t in texts])
+    cuts = np.flatnonzero(np.diff(ends // SLICE, prepend=0)) + 1
+    bounds = [0, *cuts.tolist(), len(texts)]
+    return [texts.slice(a, b - a) for a, b in zip(bounds, bounds[1:]) if b > a]
+
+
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     """The sorted distinct shingles of each text.
 
     Shorter texts have their whole word sequence as their one shingle; a text without words
     (or NULL) has none. Shingles are 64-bit hashes: two different ones among a million
-    coincide once in about forty million cases.
+    coincide once in about forty million cases. Texts are taken a few megabytes at a time,
+    as hashing needs many times their room.
     """
+    return [found for part in _slices(texts) for found in _shingle_sets(part, words)]
+
+
+def _shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     hashes, first = _words(texts)
     with np.errstate(over="ignore"):
         rolled = np.full(max(len(hashes) - words + 1, 0), words, np.uint64)
