@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 from tessera.sales import queries as Q
 from tessera.sales.baskets import bought_together
-from tessera.sources.tables import read_table, table_path
+from tessera.sources.publish import Publication
+from tessera.sources.tables import read_table
 
 
 def _t(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -185,8 +186,8 @@ class LoadRejected(ValueError):
 def bind_by_position(landed: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Landed fields bound to the declared schema by position.
 
-    Returns the typed frame and a one-row frame counting values that do not fit (a
-    non-NULL value whose safe cast is NULL).
+    Returns the typed frame and a one-row frame counting values that do not fit: those that
+    the cast turns into NULL or into another value, such as 1.7 into the whole number 1.
     """
     src = landed.columns
     typed, bad = [], []
@@ -194,7 +195,10 @@ def bind_by_position(landed: DataFrame, schema: T.StructType) -> tuple[DataFrame
         v = F.col(f"`{src[i]}`")
         t = v.try_cast(f.dataType)
         typed.append(t.alias(f.name))
-        bad.append(F.count_if(v.isNotNull() & t.isNull()))
+        # Text that states another type's value exactly casts, other text doesn't; other types may cast with a loss.
+        kind = landed.schema[i].dataType
+        changed = F.lit(False) if isinstance(kind, T.StringType) else ~t.try_cast(kind).eqNullSafe(v)
+        bad.append(F.count_if(v.isNotNull() & (t.isNull() | changed)))
     total = bad[0]
     for b in bad[1:]:
         total = total + b
@@ -205,7 +209,8 @@ def load_star(landed: dict[str, DataFrame], target_folder: str) -> DataFrame:
     """Replace the three typed tables with the landed rows, all or nothing.
 
     Every table is checked before any is written; a value that does not fit raises
-    ``LoadRejected``. Repeats and NULLs are kept. Returns the loaded fact table.
+    ``LoadRejected``. Readers of the :class:`Publication` in ``target_folder`` then find all
+    three new tables at once. Repeats and NULLs are kept. Returns the loaded fact table.
     """
     typed = {}
     for name, schema in STAR_SCHEMAS.items():
@@ -214,10 +219,9 @@ def load_star(landed: dict[str, DataFrame], target_folder: str) -> DataFrame:
         if bad:
             raise LoadRejected(f"{name}: {bad} value(s) do not fit the declared types")
         typed[name] = frame
-    for name, frame in typed.items():
-        frame.write.mode("overwrite").parquet(table_path(target_folder, name))
-    spark = typed["fact_sales"].sparkSession
-    return spark.read.parquet(table_path(target_folder, "fact_sales"))
+    star = Publication(typed["fact_sales"].sparkSession, target_folder)
+    star.publish(typed)
+    return star.read("fact_sales")
 
 
 def sales_load_star(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

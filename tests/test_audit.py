@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators.asof import in_force
 from tessera.sales import jobs as S
 from tessera.sales.baskets import BOUGHT_TOGETHER_SQL, bought_together
+from tessera.sales.queries import key_metrics
 from tessera.sources.publish import Publication
 from tessera.warehouse import audit as A
 from tessera.warehouse import audit_sql as Q
@@ -79,3 +80,29 @@ def test_a_failed_publication_leaves_the_old_reports(spark, scratch_dir):
     reports.publish({"a": spark.range(2)})
     reports.create_views()
     assert spark.sql("SELECT * FROM a").count() == 2 and reports.names() == ["a", "b"]
+
+
+def test_typed_reload_takes_exact_values_only(spark, scratch_dir):
+    customer = [(1, 1, "n", "f", "l", "c", "m", "g", None, None)]
+    product = [(1, 1, "n", "p", None, None, None, None, 5, None, None)]
+    sale = lambda amount: [("SO1", "1", "1", "2024-01-02", None, None, amount, "2", None)]
+    landed = lambda amount: {n: spark.createDataFrame([tuple(None if v is None else str(v) for v in r) for r in rows], ", ".join(f"c{i} string" for i in range(len(rows[0]))))
+                             for n, rows in (("dim_customers", customer), ("dim_products", product), ("fact_sales", sale(amount)))}
+    loaded = S.load_star(landed("17"), scratch_dir).collect()
+    assert [(r.order_number, r.product_key, r.order_date, r.sales_amount, r.quantity, r.price) for r in loaded] == [("SO1", 1, dt.date(2024, 1, 2), 17, 2, None)]
+    for amount in ("1.7", "17.0", "12O", "99999999999"):
+        with pytest.raises(S.LoadRejected):
+            S.load_star(landed(amount), scratch_dir)
+    fractions = landed("17")["fact_sales"].withColumn("c6", F.lit(1.7))
+    with pytest.raises(S.LoadRejected):
+        S.load_star({**landed("17"), "fact_sales": fractions}, scratch_dir)
+    assert Publication(spark, scratch_dir).read("fact_sales").count() == 1
+
+
+def test_key_metrics_worked_out_by_hand(spark):
+    sales = spark.createDataFrame([("A", 10, 2, 5), ("A", 20, 1, 20), ("B", None, 3, None), ("B", 7, None, 8)],
+                                  "order_number string, sales_amount int, quantity int, price int")
+    products = spark.createDataFrame([("Bell",), ("Bell",), ("Lamp",), (None,)], "product_name string")
+    customers = spark.range(5).select(F.col("id").alias("customer_key"))
+    assert dict(map(tuple, key_metrics(sales, products, customers).collect())) == {
+        "Total Sales": 37, "Total Quantity": 6, "Average Price": 11, "Total Orders": 2, "Total Products": 2, "Total Customers": 5}

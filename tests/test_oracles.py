@@ -19,8 +19,7 @@ from tests.util import same_rows
 SALES = [
     (S.sales_countries, Q.COUNTRIES_SQL), (S.sales_product_hierarchy, Q.PRODUCT_HIERARCHY_SQL),
     (S.sales_order_date_range, Q.ORDER_DATE_RANGE_SQL), (S.sales_customer_age_range, Q.CUSTOMER_AGE_RANGE_SQL),
-    (S.sales_measures, Q.MEASURES_SQL), (S.sales_key_metrics, Q.KEY_METRICS_SQL),
-    (S.sales_customers_by_country, Q.CUSTOMERS_BY_COUNTRY_SQL), (S.sales_customers_by_gender, Q.CUSTOMERS_BY_GENDER_SQL),
+    (S.sales_measures, Q.MEASURES_SQL), (S.sales_customers_by_country, Q.CUSTOMERS_BY_COUNTRY_SQL), (S.sales_customers_by_gender, Q.CUSTOMERS_BY_GENDER_SQL),
     (S.sales_products_by_category, Q.PRODUCTS_BY_CATEGORY_SQL), (S.sales_avg_cost_by_category, Q.AVG_COST_BY_CATEGORY_SQL),
     (S.sales_revenue_by_category, Q.REVENUE_BY_CATEGORY_SQL), (S.sales_revenue_by_customer, Q.REVENUE_BY_CUSTOMER_SQL),
     (S.sales_items_by_country, Q.ITEMS_BY_COUNTRY_SQL), (S.sales_top_products, Q.TOP_PRODUCTS_SQL),
