@@ -1,4 +1,8 @@
-"""Scores texts for toxicity with two Kneser-Ney language models, one of each class."""
+"""Scores texts for toxicity with two Kneser-Ney language models, one of each class.
+
+A word counts by the different words it follows. What a class has rarely seen is left to the
+counts of the whole corpus, which both classes share.
+"""
 
 from __future__ import annotations
 
@@ -11,66 +15,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import labelled_sample, read, stored, whole_text
+from .common import cut, labelled_sample, read, stored, whole_text
 
 WORDS = re.compile(r"[^\W\d_]+")
-# Words per passage. Insults are single words within long ordinary texts; longer passages, or
-# whole texts, drown them.
-PASSAGE = 1
-DISCOUNT = 0.75
+PASSAGE = 3  # words; insults are few within long ordinary texts, and whole texts drown them
+DISCOUNT = 3  # contexts that a class must exceed before its own count of a word says anything
 SAMPLE = 12_000  # labelled documents at most, which bounds the models and what the driver holds
 
 
 class ClassModels:
-    """Word and word-pair counts of both classes over a shared lower order.
+    """Continuation counts of both classes over a shared lower order.
 
-    Each class discounts what it has seen and hands the freed weight to the counts of both
-    classes together. What only one class has seen, and rarely, thus says little; what neither
-    has seen says nothing.
+    ``contexts`` gives, per word, how many different words it follows in ordinary and in toxic
+    texts and in the whole corpus; ``totals`` are the sums over all words, and ``freed`` what the
+    discount takes from each class. Each class hands that weight to the shared counts.
     """
 
-    def __init__(self, words: tuple[dict, dict], pairs: tuple[dict, dict]):
-        shared: dict[str, int] = {}
-        for counts in words:
-            for w, n in counts.items():
-                shared[w] = shared.get(w, 0) + n
-        everything = max(sum(shared.values()), 1)
-        held = [max(sum(counts.values()), 1) for counts in words]
-        freed = [DISCOUNT * max(len(counts), 1) / n for counts, n in zip(words, held)]
-
-        def single(c: int, w: str) -> float:
-            return max(words[c].get(w, 0) - DISCOUNT, 0) / held[c] / freed[c] + shared[w] / everything
-
-        self.word = {w: math.log(single(1, w) / single(0, w)) for w in shared}
-
-        kept: tuple[dict, dict] = ({}, {})  # what a word's frequent successors leave to the lower order
-        for c in (0, 1):
-            for (v, _), n in pairs[c].items():
-                kept[c][v] = kept[c].get(v, 0.0) + n - DISCOUNT
-
-        def after(c: int, v: str, w: str) -> float:
-            seen = words[c].get(v, 0)
-            lower = single(c, w) * freed[c]
-            if not seen:
-                return lower
-            return max(pairs[c].get((v, w), 0) - DISCOUNT, 0) / seen + (1 - kept[c].get(v, 0.0) / seen) * lower
-
-        unseen = math.log(freed[1] / freed[0])
-        self.pair = {
-            (v, w): math.log(after(1, v, w) / after(0, v, w)) - unseen
-            for v, w in pairs[0].keys() | pairs[1].keys()
-            if v in shared and w in shared
-        }
+    def __init__(self, contexts: dict[str, tuple[int, int, int]], totals: tuple[int, int, int], freed: tuple[int, int]):
+        def likelihood(c: int, counts: tuple[int, int, int]) -> float:
+            return (max(counts[c] - DISCOUNT, 0) + freed[c] * counts[2] / totals[2]) / totals[c]
+
+        self.word = {w: math.log(likelihood(1, n) / likelihood(0, n)) for w, n in contexts.items()}
+        self.other = math.log(freed[1] / totals[1] / (freed[0] / totals[0]))  # only the shared counts know the word
 
     def ratio(self, text: str) -> float:
         """The log-likelihood ratio per word of the most toxic passage, 0 without words."""
-        found = WORDS.findall(text.lower())
-        if not found:
+        ratios = np.array([self.word.get(w, self.other) for w in WORDS.findall(text.lower())])
+        if not len(ratios):
             return 0.0
-        ratios = np.array([self.word.get(w, 0.0) for w in found])
-        for i, pair in enumerate(zip(found, found[1:]), 1):
-            if pair in self.pair:
-                ratios[i] = self.pair[pair]
         passage = min(PASSAGE, len(ratios))
         total = np.r_[0.0, np.cumsum(ratios)]
         return float((total[passage:] - total[:-passage]).max() / passage)
@@ -96,27 +68,44 @@ class Calibration:
         return 0.99 * np.interp(ratios, self.at, self.chance) + 0.01 * order
 
 
+def followed(texts: DataFrame, *keep: str) -> DataFrame:
+    """Each word of ``text`` with the word before it, empty for the first, beside the columns to ``keep``."""
+    words = texts.select(*keep, F.array_remove(F.split(F.lower("text"), r"[^\p{L}]+"), "").alias("words"))
+    pairs = F.arrays_zip(F.concat(F.array(F.lit("")), "words").alias("before"), F.col("words").alias("word"))
+    return words.select(*keep, F.inline(pairs).alias("before", "word")).where("word IS NOT NULL")
+
+
+def corpus_contexts(docs: DataFrame, words: list[str]) -> list[int]:
+    """How many different words each of ``words`` follows in all ``docs``; last, how many all other words do together.
+
+    ``words`` is broadcast and must be bounded, as those of a sample are.
+    """
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(words)), "number int, word string")
+    number = F.coalesce("number", F.lit(len(words))).alias("number")
+    pairs = followed(docs).join(F.broadcast(numbers), "word", "left").select(number, F.xxhash64("before").alias("before"))
+    found = dict(pairs.distinct().groupBy("number").count().collect())
+    return [found.get(i, 0) for i in range(len(words) + 1)]
+
+
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[ClassModels, Calibration] | None:
     """Models of ``docs`` (id and text) labelled by ``labels`` (id, label); None unless both labels occur.
 
     At most ``sample`` labelled documents are used, chosen by hash; only these are fetched, and
     stored once. Three quarters of their texts are counted, the others calibrate the scores.
-    Repeated texts count once, as toxic if any is labelled so. Words seen once, and pairs seen
-    under 20 times, are left to the lower order.
+    Repeated texts count once, as toxic if any is labelled so. The shared counts cover all ``docs``.
     """
     chosen = labelled_sample(docs, labels, sample).groupBy("text").agg(F.max("label").alias("label"))
     texts = stored(chosen.select("text", "label", (F.pmod(F.xxhash64("text"), F.lit(4)) > 0).alias("counted")))
-    tokens = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: w != "")
-    words = texts.where("counted").select("label", tokens.alias("w"))
-    count = lambda rows, least: rows.groupBy("label", "k").agg(F.count("*").alias("n")).where(F.col("n") >= least).collect()
-    singles: tuple[dict, dict] = ({}, {})
-    for r in count(words.select("label", F.explode("w").alias("k")), 2):
-        singles[r["label"]][r["k"]] = r["n"]
-    couples = F.when(F.size("w") > 1, F.arrays_zip(F.slice("w", 1, F.size("w") - 1).alias("v"), F.slice("w", 2, F.size("w")).alias("w")))
-    pairs: tuple[dict, dict] = ({}, {})
-    for r in count(words.select("label", F.explode(couples).alias("k")), 20):
-        pairs[r["label"]][tuple(r["k"])] = r["n"]
-    models = ClassModels(singles, pairs)
+    by_class = [F.count_if(F.col("label") == c).alias(f"n{c}") for c in (0, 1)]
+    counts = cut(followed(texts.where("counted"), "label").distinct().groupBy("word").agg(*by_class))
+    sums = [F.coalesce(F.sum(n), F.lit(0)) for c in ("n0", "n1") for n in (F.col(c), F.least(c, F.lit(DISCOUNT)))]
+    total0, freed0, total1, freed1 = counts.agg(*sums).first()
+    if not total0 or not total1:
+        return None
+    known = counts.where(F.greatest("n0", "n1") > DISCOUNT).collect()
+    shared = corpus_contexts(docs, [r["word"] for r in known])
+    contexts = {r["word"]: (r["n0"], r["n1"], n) for r, n in zip(known, shared)}
+    models = ClassModels(contexts, (total0, total1, sum(shared)), (freed0, freed1))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,7 +114,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[Cla
 
     rows = texts.where("NOT counted").select("text", "label").mapInArrow(measure, "x double, label int").collect()
     labels = np.array([r["label"] for r in rows], float)
-    if not singles[0] or not singles[1] or len(set(labels)) < 2:
+    if len(set(labels)) < 2:
         return None
     return models, Calibration(np.array([r["x"] for r in rows]), labels)
 
