@@ -78,13 +78,18 @@ def followed(texts: DataFrame, *keep: str) -> DataFrame:
 def corpus_contexts(docs: DataFrame, words: list[str]) -> list[int]:
     """How many different words each of ``words`` follows in all ``docs``; last, how many all other words do together.
 
-    ``words`` is broadcast and must be bounded, as those of a sample are.
+    All words outside ``words`` count as one, also where another follows them. ``words`` is
+    broadcast and must be bounded, as those of a sample are.
     """
-    numbers = docs.sparkSession.createDataFrame(list(enumerate(words)), "number int, word string")
-    number = F.coalesce("number", F.lit(len(words))).alias("number")
-    pairs = followed(docs).join(F.broadcast(numbers), "word", "left").select(number, F.xxhash64("before").alias("before"))
-    found = dict(pairs.distinct().groupBy("number").count().collect())
-    return [found.get(i, 0) for i in range(len(words) + 1)]
+    most = len(words)
+    numbers = F.broadcast(docs.sparkSession.createDataFrame(list(enumerate(words)), "number long, word string"))
+    after = numbers.toDF("after", "before")
+    number, before = F.coalesce("number", F.lit(most)), F.coalesce("after", F.lit(most))
+    starts = F.col("before") == ""
+    pairs = followed(docs).join(numbers, "word", "left").join(after, "before", "left")
+    pairs = pairs.select((F.when(starts, most + 1).otherwise(before) * (most + 1) + number).alias("pair")).distinct()
+    found = dict(pairs.groupBy(F.col("pair") % (most + 1)).count().collect())
+    return [found.get(i, 0) for i in range(most + 1)]
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[ClassModels, Calibration] | None:

@@ -25,9 +25,9 @@ def contexts():
 
 def test_corpus_contexts_match_a_plain_count(docs):
     known = ["cat", "dog", "absent"]
-    want = [len({v for v, w in contexts() if w == k}) for k in known]
-    others = len({v for v, w in contexts() if w not in known})
-    assert toxicity.corpus_contexts(docs, known) == [*want, others]
+    closed = {(v if v in ["", *known] else "other", w if w in known else "other") for v, w in contexts()}
+    want = [len({v for v, w in closed if w == k}) for k in [*known, "other"]]
+    assert toxicity.corpus_contexts(docs, known) == want
     assert toxicity.corpus_contexts(docs.where("false"), known) == [0, 0, 0, 0]
 
 
