@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from tessera.sales import queries as Q
 from tessera.sales.baskets import bought_together
+from tessera.sales.cohorts import customer_cohorts
 from tessera.sources.publish import Publication
 from tessera.sources.tables import read_table
 
@@ -142,6 +143,10 @@ def sales_bought_together(spark, folder):
     return bought_together(s, p)
 
 
+def sales_customer_cohorts(spark, folder):
+    return customer_cohorts(read_table(spark, folder, "fact_sales"))
+
+
 def sales_customer_report(spark, folder, as_of=Q.DEFAULT_AS_OF):
     s, c, _ = _t(spark, folder)
     return Q.customer_report(s, c, as_of)

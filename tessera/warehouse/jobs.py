@@ -14,6 +14,7 @@ from tessera.warehouse import audit as A
 from tessera.warehouse import clean as C
 from tessera.warehouse import dims as D
 from tessera.warehouse import fact as FT
+from tessera.warehouse import recovery as RC
 from tessera.warehouse import reports as R
 from tessera.warehouse.enrich import enrich_location
 from tessera.warehouse.entities import DIMENSIONS, ENTITIES
@@ -170,6 +171,14 @@ def wh_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     return R.quarantine(read_stages(spark, folder))
 
 
+def wh_recover_delimiter(spark: SparkSession, folder: str) -> DataFrame:
+    return RC.recovered_lines(read_stages(spark, folder))
+
+
+def wh_dim_changes_since(spark: SparkSession, folder: str, since: dt.datetime = DEFAULT_CUT) -> DataFrame:
+    return R.dimension_changes({n: dimension(spark, folder, n) for n in DIMENSIONS}, since)
+
+
 def wh_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return R.duplicate_keys(read_stages(spark, folder))
 

@@ -137,3 +137,18 @@ def net_changes(stage: DataFrame, e: Entity, cut: dt.datetime) -> DataFrame:
 def masked(clean: DataFrame, drop: tuple[str, ...] = ("_stg_file_name",)) -> DataFrame:
     """The clean table with every tagged column masked by its tag."""
     return mask_by_tag(clean).drop(*drop)
+
+
+def dimension_changes(dims: Mapping[str, DataFrame], since: dt.datetime) -> DataFrame:
+    """Type 2 versions that opened or closed at ``since`` or later, a row for each event."""
+    parts = []
+    for name, versions in dims.items():
+        e = ENTITIES[name]
+        d = e.dim
+        event = lambda kind, at: F.struct(F.lit(kind).alias("change"), F.col(at).alias("change_ts"))
+        rows = versions.select(
+            F.lit(name).alias("dimension"), F.concat_ws("|", *e.key_names).alias("business_key"),
+            F.inline(F.array(event("opened", d.start), event("closed", d.end))),
+            F.col(d.start).alias("eff_start"), F.col(d.end).alias("eff_end"), F.col(d.current).alias("is_current"))
+        parts.append(rows.where(F.col("change_ts") >= F.lit(since).cast("timestamp_ntz")))
+    return union_all(parts)
