@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from tessera.plans.inspect import has_cartesian_product, pushed_filters, python_operators, read_schemas
 from tessera.sales import jobs as S
+from tessera.supply.queries import SupplyChain, category_profile
 from tessera.warehouse import jobs as W
 
 
@@ -35,3 +38,14 @@ def test_sales_reports_have_no_cartesian_product(spark, sf001):
         df = job(spark, sf001)
         assert not has_cartesian_product(df), job.__name__
         assert python_operators(df) == []
+
+
+def test_category_profile_keeps_no_table_of_single_order_rows(spark):
+    products = spark.createDataFrame([(1, "a"), (2, "a"), (3, None)], "product_id long, category string")
+    orders = spark.createDataFrame([(1, 1, 4), (1, 1, 4), (1, 2, None), (2, 3, 7)], "order_id long, product_id long, quantity_ordered long")
+    shipments = spark.sql("SELECT 1L AS order_id, DATE'2024-01-01' AS shipment_date, DATE'2024-01-04' AS delivery_date "
+                          "UNION ALL SELECT 1L, DATE'2024-01-01', NULL")
+    df = category_profile(SupplyChain(None, products, orders, shipments))
+    assert [tuple(map(str, r)) for r in df.collect()] == [("a", "6", "4.0000", "3.0000")]
+    keys = re.findall(r"HashAggregate\(keys=\[(.*?)\]", df._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any("product_id" in k and "order_id" in k for k in keys)
