@@ -84,8 +84,9 @@ class PrefixCounts:
     The last token of a prefix's encoding is the one vocabulary entry that ends there and
     that merging would leave next to the last token of what precedes it. One pass from left
     to right therefore yields the count at every prefix: that of the shorter prefix plus one.
-    Where a token of the whole text ends, that count is simply the tokens so far, so sums
-    over whole stretches need no such pass; it runs within the stretches that are asked for.
+    A text's own count is the last of them; it needs only the prefixes that its last tokens
+    continue. Versions of Unicode may differ on the characters of some stretches, so there the
+    ``tokenizers`` library divides the text into the pieces that are counted.
     """
 
     def __init__(self, path: str):
@@ -103,8 +104,9 @@ class PrefixCounts:
         self.edges: tuple[dict, dict] = ({}, {})
         self.apart = Remembering(self._stay_apart)
         self.pieces = Remembering(self._piece, 100_000)
-        encode = Encoder(path)
-        self.totals = Remembering(lambda stretch: len(encode(stretch)))
+        self.ends = Remembering(self._end, 300_000)
+        self.encoder, self.as_byte = Encoder(path), as_byte
+        self.totals = Remembering(self._total)
 
     def merged(self, data: bytes) -> list[bytes]:
         parts = [data[i : i + 1] for i in range(len(data))]
@@ -209,6 +211,29 @@ class PrefixCounts:
             out += [base + n for n in self._plain(text[at:])]
         return out
 
+    def _end(self, data: bytes) -> tuple[bytes, int]:
+        """The last token and the count of a piece's prefix, from the shorter prefixes that it may continue."""
+        if not data:
+            return b"", 0
+        for start in range(max(0, len(data) - self.longest), len(data)):
+            entry = data[start:]
+            if entry in self.entries:
+                last, count = self.ends[data[:start]]
+                if self.apart[last, entry]:
+                    return entry, count + 1
+        raise ValueError("the vocabulary has no entry for a byte")
+
+    def _total(self, stretch: str) -> int:
+        if not self.encoder.unusual(stretch):
+            return sum(self._count(piece.encode()) for piece in PIECE.findall(stretch))
+        parts = self.special.split(stretch) if self.special else [stretch]
+        divide = self.encoder.general.pre_tokenizer.pre_tokenize_str
+        pieces = (bytes(self.as_byte[c] for c in piece) for part in parts for piece, _ in divide(part))
+        return len(parts) - 1 + sum(map(self._count, pieces))
+
+    def _count(self, piece: bytes) -> int:
+        return self.ends[piece][1] if len(piece) <= 100 else self.pieces[piece.decode()][-1]
+
     def table(self, text: str) -> list[int]:
         """Token counts of ``text[:1]``, ``text[:2]``, … up to the whole text."""
         out: list[int] = []
