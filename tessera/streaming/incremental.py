@@ -2,7 +2,8 @@
 
 State lives in versioned Parquet folders (see ``state``), one version per step:
 
-* clean tables in mergeable state form (``tessera.warehouse.clean``), per entity;
+* clean tables in mergeable state form (``tessera.warehouse.clean``), per entity, to which
+  a step adds its own rows as a layer;
 * the fact, stored by order month: a step rewrites only the months of the orders it
   touched, and a small manifest records which version of each month is current;
 * the pending list of order lines that could not resolve yet, retried every step.
@@ -22,31 +23,31 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import year_month
 from tessera.streaming import state as S
+from tessera.streaming.warehouse import ORDER_ID
 from tessera.warehouse import clean as C
 from tessera.warehouse import dims as D
 from tessera.warehouse import fact as FT
 from tessera.warehouse.entities import ENTITIES, Entity
 
 
-def _empty_state(rows: DataFrame, e: Entity) -> DataFrame:
-    return C.reduce_state(C.to_state(rows, e), e).where(F.lit(False))
+def clean_layers(spark: SparkSession, root: str, e: Entity) -> S.LayeredTable:
+    """An entity's clean table in state form; ``clean_rows`` merges its layers."""
+    return S.LayeredTable(spark, f"{root}/clean/{e.name}")
 
 
-def step_clean(spark: SparkSession, root: str, e: Entity, new_stage: DataFrame, step: int,
-               quarantine: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Merge a step's landed rows into the entity's clean state; quarantine its rejects
-    (unless the caller writes one quarantine for several entities).
+def clean_rows(layers: DataFrame, e: Entity) -> DataFrame:
+    return C.state_to_clean(C.reduce_state(layers, e), e)
 
-    Returns (previous state, new state). Replaying the step reuses the committed version.
+
+def step_clean(spark: SparkSession, root: str, e: Entity, new_stage: DataFrame, step: int) -> DataFrame:
+    """Upsert a step's landed rows into the entity's clean table; quarantine its rejects.
+
+    Returns the table's layers after the step. Replaying the step reuses what it committed.
     """
-    typed = C.typed_rows(new_stage, e)
-    prev_v = S.latest_before(spark, f"{root}/clean/{e.name}", step)
-    prev = S.read_version(spark, f"{root}/clean/{e.name}", prev_v) if prev_v is not None else _empty_state(typed, e)
-    merged = C.reduce_state(prev.unionByName(C.to_state(typed, e)), e)
-    new = S.write_version(merged, f"{root}/clean/{e.name}", step)
-    if quarantine:
-        S.write_version(C.rejected_rows(new_stage, e), f"{root}/quarantine/{e.name}", step)
-    return prev, new
+    table = clean_layers(spark, root, e)
+    table.add(C.to_state(C.typed_rows(new_stage, e), e), lambda rows: C.reduce_state(rows, e), step)
+    S.write_version(C.rejected_rows(new_stage, e), f"{root}/quarantine/{e.name}", step)
+    return table.read(step + 1)
 
 
 class MonthlyFact:
@@ -112,20 +113,20 @@ def touched_orders(new_rows: Mapping[str, DataFrame], pending: DataFrame | None)
     return out.distinct()
 
 
-def rebuild_orders(
-    clean_states: Mapping[str, DataFrame], dims: Mapping[str, DataFrame], calendar: DataFrame, orders: DataFrame
-) -> DataFrame:
-    """Resolved lines (fact or pending) of exactly the given orders, from the clean tables."""
-    clean = {n: C.state_to_clean(clean_states[n], ENTITIES[n]) for n in ("orders", "order_item", "delivery")}
-    clean["orders"] = clean["orders"].join(orders, "order_id", "left_semi")
-    ids = orders.select(F.col("order_id").alias("order_id_fk"))
-    clean["order_item"] = clean["order_item"].join(ids, "order_id_fk", "left_semi")
-    clean["delivery"] = clean["delivery"].join(ids, "order_id_fk", "left_semi")
-    return FT.order_item_lines(clean, dict(dims), calendar)
+def clean_orders(layers: Mapping[str, DataFrame], orders: DataFrame) -> dict[str, DataFrame]:
+    """The clean rows of exactly the given orders, their lines and their deliveries.
+
+    The order id is part of all three keys, so only these orders' rows are merged.
+    """
+    clean = {}
+    for name, key in ORDER_ID.items():
+        own = layers[name].join(orders.select(F.col("order_id").alias(key)), key, "left_semi")
+        clean[name] = clean_rows(own, ENTITIES[name])
+    return clean
 
 
 def step_fact(
-    spark: SparkSession, root: str, clean_states: Mapping[str, DataFrame], dims: Mapping[str, DataFrame],
+    spark: SparkSession, root: str, layers: Mapping[str, DataFrame], dims: Mapping[str, DataFrame],
     new_rows: Mapping[str, DataFrame], step: int, as_of: str | dt.date = D.DEFAULT_AS_OF,
 ) -> None:
     """Rebuild the fact rows and pending lines of the orders a step touched."""
@@ -134,11 +135,12 @@ def step_fact(
     pending_prev = S.read_version(spark, pend_root, pv) if pv is not None else None
     touched = touched_orders(new_rows, pending_prev)
     touched = S.write_version(touched, f"{root}/touched", step)
-    cal = D.calendar(C.state_to_clean(clean_states["orders"], ENTITIES["orders"]), as_of)
-    lines = rebuild_orders(clean_states, dims, cal, touched)
+    clean = clean_orders(layers, touched)
+    clean["orders"] = S.write_version(clean["orders"], f"{root}/orders", step)
+    # These orders need no day before their own earliest one.
+    lines = FT.order_item_lines(clean, dict(dims), D.calendar(clean["orders"], as_of))
     lines = S.write_version(lines, f"{root}/lines", step)
-    order_day = C.state_to_clean(clean_states["orders"], ENTITIES["orders"]).select(
-        "order_id", year_month("order_date").alias("order_month"))
+    order_day = clean["orders"].select("order_id", year_month("order_date").alias("order_month"))
     fact = FT.fact_rows(lines).join(order_day, "order_id", "left")
     MonthlyFact(spark, root).write_step(fact, touched, step)
     pending = FT.pending_rows(lines)
