@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -16,6 +17,7 @@ from tessera.session import checkpoint_root
 BLANK = r"\x20\x09-\x0D"
 WORD = f"[^{BLANK}]+"
 SHORT_LIST = 1_000_000  # rows of a single id that may be broadcast (8 MB)
+CACHES: list[Callable[[], None]] = []  # each empties one large cache of a Python worker
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,6 +42,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_caches() -> None:
+    """Drops what earlier work left in this Python worker, as Spark keeps workers for later stages."""
+    for clear in CACHES:
+        clear()
+    pa.default_memory_pool().release_unused()
+
+
 def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, f"[{BLANK}]+"), "")
 

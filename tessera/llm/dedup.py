@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import SHORT_LIST, cut, read, small, whole_text
+from .common import SHORT_LIST, cut, free_caches, read, small, whole_text
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -69,6 +69,7 @@ def _combined(best, held_bytes: int):
     out = pa.schema([("length", pa.int64()), ("content", pa.int64()), ("text", pa.binary()), ("owner", pa.int64()), ("copies", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_caches()
         tries: dict[tuple[int, int], Trie] = {}
         held = 0
 

@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 
 from .common import SHORT_LIST, cut, read, small, stored, whole_text
 from .components import components
-from .shingles import mix, shingle_sets
+from .shingles import mix, shingle_sets, text_slices
 
 WORDS, PERCENT = 5, 80
 SPARE = 0.15  # share of extra segments, so that as many of the most frequent keys can be left out
@@ -96,7 +96,7 @@ def _fold(sketch: np.ndarray, words: int) -> np.ndarray:
 
 def _profiles(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             sets = shingle_sets(batch.column(1), words)
             sketches = [_sketch(s) for s in sets]
             short = np.array([_fold(s, 4) for s in sketches], np.int64).reshape(-1, 4)
@@ -117,7 +117,7 @@ def _keys(words: int, percent: int):
     """Every set's keys in its own band, and in the next if it may have partners there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             ids, sizes, bands, keys = [], [], [], []
             for doc, shingles in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), words)):
                 if not len(shingles):
@@ -167,7 +167,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, words: int,
     wanted = small(cut(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct()), SHORT_LIST)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches):
             found = [s.tobytes() for s in shingle_sets(batch.column(1), words)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "shingles"])
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
+from .common import free_caches
+
 SLICE = 1 << 22
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _IS_BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -45,12 +49,24 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(starts, offsets)
 
 
-def _slices(texts: pa.Array) -> list[pa.Array]:
-    """Consecutive parts of ``SLICE`` bytes or little more, or one longer text."""
+def _slices(texts: pa.Array) -> list[tuple[int, int]]:
+    """Start and length of consecutive parts of ``SLICE`` bytes or little more, or one longer text."""
     ends = np.cumsum([len(t.as_buffer() or b"") for t in texts])
     cuts = np.flatnonzero(np.diff(ends // SLICE, prepend=0)) + 1
     bounds = [0, *cuts.tolist(), len(texts)]
-    return [texts.slice(a, b - a) for a, b in zip(bounds, bounds[1:]) if b > a]
+    return [(a, b - a) for a, b in zip(bounds, bounds[1:]) if b > a]
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a few megabytes of text.
+
+    What is derived from a text may need many times its room, and a worker keeps the most it
+    ever took. Caches of earlier work are freed first.
+    """
+    free_caches()
+    for batch in batches:
+        for start, length in _slices(batch.column(column)):
+            yield batch.slice(start, length)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -61,7 +77,7 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     coincide once in about forty million cases. Texts are taken a few megabytes at a time,
     as hashing needs many times their room.
     """
-    return [found for part in _slices(texts) for found in _shingle_sets(part, words)]
+    return [found for part in _slices(texts) for found in _shingle_sets(texts.slice(*part), words)]
 
 
 def _shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:

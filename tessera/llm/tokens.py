@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .common import read, whole_text
+from .common import CACHES, read, whole_text
 
 BLANKS = r"\t-\r \x85\xa0  -     　"
 # A stretch of blanks with the word after it. A byte-level BPE vocabulary never joins a
@@ -281,6 +281,9 @@ def token_ids(path: str) -> TokenIds:
     return TokenIds(path)
 
 
+CACHES += [prefix_counts.cache_clear, token_ids.cache_clear]
+
+
 def count_tokens(
     docs: DataFrame, limit: int, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", with_table: bool = False
 ) -> DataFrame:
